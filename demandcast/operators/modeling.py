@@ -33,6 +33,9 @@ GBT_PARAMS = dict(maxIter=100, maxDepth=6, minInstancesPerNode=20, stepSize=0.05
                   featureSubsetStrategy="0.8", seed=42)
 # Random forest: 100 trees of depth at most 10, 5 rows per leaf, all features at each split, seed 42.
 RF_PARAMS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="all", seed=42)
+# Execution settings of the tree learners (no effect on the fitted model): shallow trees are cheap to ship to
+# the executors, so node ids are not cached, and a larger histogram budget lets one pass split more nodes.
+TREE_RUNTIME = dict(cacheNodeIds=False, maxMemoryInMB=1024)
 # Ridge penalty on the standardised coefficients.
 RIDGE_ALPHA = 1.0
 
@@ -91,10 +94,10 @@ def assembler(feature_cols: Sequence[str]) -> VectorAssembler:
 def estimator(model_type: str, feature_cols: Sequence[str], label: str = QTY, **overrides):
     if model_type == "gradient_boosting":
         params = {**GBT_PARAMS, **overrides}
-        return GBTRegressor(featuresCol="features", labelCol=label, cacheNodeIds=True, **params)
+        return GBTRegressor(featuresCol="features", labelCol=label, **TREE_RUNTIME, **params)
     if model_type == "random_forest":
         params = {**RF_PARAMS, **overrides}
-        return RandomForestRegressor(featuresCol="features", labelCol=label, cacheNodeIds=True, **params)
+        return RandomForestRegressor(featuresCol="features", labelCol=label, **TREE_RUNTIME, **params)
     if model_type == "linear":
         raise ValueError("the linear model is built by fit_ridge, which needs the label's spread")
     raise ValueError(f"unknown model type {model_type!r}; choose one of {MODEL_TYPES}")
@@ -125,11 +128,18 @@ class FittedModel:
         return [(f, float(v)) for f, v in zip(self.feature_cols, vec)]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an iterative learner at least one partition per core: a small training table coalesced into one or
+    two partitions would otherwise run every pass of every tree on one core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_trees(train: DataFrame, feature_cols: Sequence[str], model_type: str = "gradient_boosting",
               label: str = QTY, **overrides) -> FittedModel:
     """Fit a tree ensemble on a persisted copy of the training rows."""
     est = estimator(model_type, feature_cols, label, **overrides)
-    data = train.select(*feature_cols, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(train.select(*feature_cols, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=[assembler(feature_cols), est]).fit(data)
     finally:
