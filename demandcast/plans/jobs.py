@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.codes import encode_card_type as encode_type
 from demandcast.operators import analysis, approx, audits, features, modeling, panel, report
-from demandcast.operators.features import CARD_FEATURES, MONTH, household_profile
+from demandcast.operators.features import CARD_FEATURES, MONTH
+from demandcast.operators.features import household_profile as build_household_profile
 from demandcast.plans.forecast_run import compare_models, forecast_level, level_features, materialise, split_rows
 from demandcast.plans.inputs import Inputs
 from demandcast.sources import forecast_store, ingest, report_store
@@ -121,13 +122,13 @@ def encode_card_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.select("card_no", "CARD_TYPE", encode_type("CARD_TYPE").alias("card_type_encoded"))
 
 
-def household_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return household_profile(Inputs(spark, data_dir).members)
+def household_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_household_profile(Inputs(spark, data_dir).members)
 
 
 def attach_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    out = features.attach_demographics(_card_panel(i), household_profile(i.members), i.cards)
+    out = features.attach_demographics(_card_panel(i), build_household_profile(i.members), i.cards)
     return out.select("card_no", MONTH, "total_qty", "num_members", "avg_age", "gender_ratio", "num_children",
                       "num_adults", "num_elderly", "CARD_TYPE", "card_type_encoded", "NO_OF_MEMBERS")
 
@@ -435,7 +436,7 @@ def new_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _demographic_panel(i: Inputs) -> DataFrame:
-    return features.attach_demographics(_card_panel(i), household_profile(i.members), i.cards)
+    return features.attach_demographics(_card_panel(i), build_household_profile(i.members), i.cards)
 
 
 def profile_mean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,3 +508,41 @@ def approx_shop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_shops(Inputs(spark, data_dir).raw("ration_txn"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from demandcast.sources.storage import new_scratch_path
+
+    return new_scratch_path(spark, name)
+
+
+def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's collection lines into a typed line table and return the table once caught up."""
+    from demandcast.streaming.lines import LineTable, ingest_stream
+
+    root = _stream_root(spark, "stream_ingest")
+    query = ingest_stream(spark, data_dir, f"{root}/lines", f"{root}/checkpoint", file_glob="ration_txn.parquet")
+    query.awaitTermination()
+    return LineTable(f"{root}/lines").lines(spark)
+
+
+def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from demandcast.streaming.monthly import monthly_totals_stream
+
+    root = _stream_root(spark, "stream_totals")
+    query, table = monthly_totals_stream(spark, data_dir, root, f"{root}/checkpoint", file_glob="ration_txn.parquet")
+    query.awaitTermination()
+    return table.read(spark)
+
+
+def stream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from demandcast.streaming.monthly import monthly_history_stream
+
+    root = _stream_root(spark, "stream_history")
+    query, table = monthly_history_stream(spark, data_dir, root, f"{root}/checkpoint",
+                                          file_glob="ration_txn.parquet")
+    query.awaitTermination()
+    return table.read(spark)
