@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demandcast.sources.ingest import typed_transactions, unparsable_count
 from demandcast.sources.tables import bind_by_name, struct_type
@@ -69,12 +68,11 @@ class LineTable:
          .write.mode("overwrite").partitionBy("month", "bucket").parquet(target))
         return raw
 
-    def schema(self) -> T.StructType:
-        base = T.StructType.fromDDL(
+    def schema(self) -> str:
+        return (
             "TXN_NO bigint, card_no string, TXNDATETIME2 timestamp_ntz, home_fps string, card_category string, "
             "ALLOTMENT_MONTH timestamp_ntz, COMMODITY_CODE int, qty double, allotment_yearmonth date, "
             "batch_id bigint, month date, bucket int")
-        return base
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored lines (with their batch, month and bucket partition columns)."""

@@ -14,7 +14,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demandcast.operators.panel import monthly_totals
 from demandcast.operators.report import monthly_history
@@ -22,9 +21,9 @@ from demandcast.streaming.lines import DEFAULT_BUCKETS, LineTable, line_stream
 
 log = logging.getLogger("demandcast.streaming")
 
-TOTALS_SCHEMA = T.StructType.fromDDL(
+TOTALS_SCHEMA = (
     "card_no string, total_qty double, num_transactions bigint, num_commodities bigint, month date, bucket int")
-HISTORY_SCHEMA = T.StructType.fromDDL(
+HISTORY_SCHEMA = (
     "allotment_yearmonth string, total_qty_kg double, num_transactions bigint, num_cards bigint, "
     "avg_per_card double, month date")
 

@@ -1,0 +1,25 @@
+"""Every job with reference SQL equals that SQL's result on the same tables (sf0.01 and the dirty tables)."""
+
+import os
+
+import pytest
+
+from demandcast.plans import jobs
+from demandcast.plans.oracle import oracle_queries
+from tests.compare import compare, duck
+
+NAMES = sorted(oracle_queries())
+
+
+@pytest.fixture(scope="module")
+def connections():
+    root = os.environ["TEST_DATA_DIR"]
+    return {name: (os.path.join(root, name), duck(os.path.join(root, name))) for name in ("sf0.01", "odd")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, connections, name, folder):
+    data_dir, con = connections[folder]
+    problems = compare(getattr(jobs, name)(spark, data_dir), con, oracle_queries()[name])
+    assert not problems, problems
