@@ -1,6 +1,7 @@
 """Plan shape: no Python in the hot path, pruned scans, one exchange for all window features."""
 
 import os
+import re
 
 import pytest
 
@@ -34,5 +35,7 @@ def test_window_features_add_no_exchange_after_the_panel(spark, sf001):
 
 def test_windows_are_partitioned(spark, sf001):
     plan = plan_of(jobs.feature_table(spark, sf001))
-    assert "Window [" in plan
-    assert "SinglePartition" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    # A window with an empty partition list would run the whole panel in one task.
+    assert not any(re.search(r"\], \[\], \[", line) for line in windows)
