@@ -546,3 +546,30 @@ def stream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                           file_glob="ration_txn.parquet")
     query.awaitTermination()
     return table.read(spark)
+
+
+# ---------------------------------------------------------------- further audits and comparisons
+
+
+def unparsable_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw quantity texts that do not parse as numbers, with how many lines carry each, to fix at the source."""
+    return audits.unparsable_quantities(Inputs(spark, data_dir).raw("ration_txn"))
+
+
+def level_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of both naive baselines at every forecasting level, one row per (level, method).
+
+    Uses each level's own feature rows and holdout month, so it shows at which level naive forecasts already
+    suffice before any model is fitted.
+    """
+    i = Inputs(spark, data_dir)
+    out = None
+    for level in forecast_store.LEVEL_KEYS:
+        household = level in ("card", "card_commodity")
+        feats, cols = level_features(i.lines, level, i.members if household else None,
+                                     i.cards if household else None)
+        _, test = split_rows(feats, cols)
+        rows = modeling.baseline_metrics(test).select(F.lit(level).alias("level"), "method", "MAE", "RMSE",
+                                                      "MAPE", "R2")
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -76,9 +76,9 @@ def write_runs(rows: DataFrame, path: str, verify: bool = True) -> DataFrame:
     rows = rows.select(*STORE_COLUMNS)
     expected = rows.groupBy("level", "run_id").agg(F.count(F.lit(1)).alias("expected_rows"))
     expected_rows = expected.collect() if verify else []
+    # Every task writes its own files into the run's folder; a run is never funnelled through one task.
     (
-        rows.repartition("level", "run_id")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("level", "run_id")
         .parquet(path)

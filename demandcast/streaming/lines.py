@@ -22,6 +22,8 @@ log = logging.getLogger("demandcast.streaming")
 
 # Number of card hash buckets per month in the stored line and totals tables.
 DEFAULT_BUCKETS = 16
+# Tasks that share the writing of one (month, bucket) folder of a micro-batch.
+WRITE_SPREAD = 4
 # Columns of the typed line table kept by the stream.
 STREAM_LINE_COLUMNS = ["TXN_NO", "card_no", "TXNDATETIME2", "home_fps", "card_category", "ALLOTMENT_MONTH",
                        "COMMODITY_CODE", "qty", "allotment_yearmonth"]
@@ -63,8 +65,11 @@ class LineTable:
         bad = unparsable_count(raw, "qty").first()[0]
         log.info("batch %d: %d quantities failed to parse", batch_id, bad)
         target = os.path.join(self.path, f"batch_id={batch_id}")
-        # Cluster by (month, bucket) first so each partition folder gets one file per batch.
-        (self.typed(raw).repartition("month", "bucket")
+        # Cluster by (month, bucket) so each folder gets few files; the visit-number salt splits a hot card's
+        # lines over WRITE_SPREAD tasks instead of one.
+        typed = self.typed(raw)
+        salt = F.pmod(F.xxhash64("TXN_NO"), F.lit(WRITE_SPREAD))
+        (typed.repartition("month", "bucket", salt)
          .write.mode("overwrite").partitionBy("month", "bucket").parquet(target))
         return raw
 
