@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Accepted shape of a decimal number after trimming: sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# White space removed around raw text: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Text to double; anything that is not a plain decimal number becomes NULL."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
@@ -39,3 +41,18 @@ def month_index(c: Column | str) -> Column:
     """Calendar month number ``year * 12 + month``; differences count calendar months."""
     col = _col(c)
     return F.year(col) * 12 + F.month(col)
+
+
+def normalize_key(c: Column | str, strip_leading_zeros: bool = False, strip_decimal_suffix: bool = False) -> Column:
+    """An id as text so that joins across tables agree; NULL stays NULL.
+
+    By default the text is kept exactly as written (``0012`` and ``12`` are different cards).  The options match
+    ids written by tools that read them as numbers: ``strip_leading_zeros`` turns ``0012`` into ``12`` and
+    ``strip_decimal_suffix`` turns ``12345.0`` into ``12345``.
+    """
+    out = _col(c).cast("string")
+    if strip_decimal_suffix:
+        out = F.regexp_replace(out, r"^([0-9]+)\.0+$", "$1")
+    if strip_leading_zeros:
+        out = F.regexp_replace(out, r"^0+([0-9])", "$1")
+    return out

@@ -120,3 +120,56 @@ def compare_models(lines: DataFrame, members: DataFrame, cards: DataFrame,
         row = holdout_metrics(model, test).select(F.lit(mt).alias("model"), "MAE", "RMSE", "MAPE", "R2")
         out = row.unionByName(out)
     return out.select("model", "MAE", "RMSE", "MAPE", "R2")
+
+
+class NotTrainedError(RuntimeError):
+    """Raised when a forecast or importance is asked of a forecaster that has not been trained."""
+
+
+class Forecaster:
+    """Step-by-step use of one level's run: prepare features, train with a holdout, then forecast.
+
+    >>> f = Forecaster(lines, "card", members, cards)
+    >>> metrics = f.train("gradient_boosting")      # one-row DataFrame: MAE, RMSE, MAPE, R2
+    >>> forecast = f.predict_next_month()          # keys, predicted_qty_kg, prediction_month
+    """
+
+    def __init__(self, lines: DataFrame, level: str = "card", members: DataFrame | None = None,
+                 cards: DataFrame | None = None):
+        self.level = level
+        self.keys = LEVEL_KEYS[level]
+        self._lines, self._members, self._cards = lines, members, cards
+        self.features: DataFrame | None = None
+        self.feature_cols: list[str] = []
+        self.model: FittedModel | None = None
+
+    def prepare(self) -> DataFrame:
+        """Builds and materialises the level's feature table."""
+        feats, self.feature_cols = level_features(self._lines, self.level, self._members, self._cards)
+        self.features = materialise(feats)
+        return self.features
+
+    def train(self, model_type: str = "gradient_boosting", **params) -> DataFrame:
+        """Fits on all usable months but the last and returns the holdout metrics."""
+        if self.features is None:
+            self.prepare()
+        train, test = split_rows(self.features, self.feature_cols)
+        self.model = fit_model(train, self.feature_cols, model_type, **params)
+        return holdout_metrics(self.model, test)
+
+    def _require_model(self) -> FittedModel:
+        if self.model is None:
+            raise NotTrainedError("train the forecaster before scoring or asking for importances")
+        return self.model
+
+    def predict_next_month(self) -> DataFrame:
+        """One clipped forecast per entity, scored from the last panel month's features."""
+        model = self._require_model()
+        scored = model.predict(scoring_rows(self.features, self.feature_cols))
+        return scored.groupBy(*self.keys).agg(
+            F.avg(clip_at_zero("prediction")).alias("predicted_qty_kg"),
+            F.first("prediction_month").alias("prediction_month"),
+        )
+
+    def feature_importance(self) -> DataFrame:
+        return importance_table(self._require_model())

@@ -96,9 +96,33 @@ def write_runs(rows: DataFrame, path: str, verify: bool = True) -> DataFrame:
     return stored
 
 
+def stored_run_ids(spark: SparkSession, path: str, level: str) -> set[int]:
+    """Run ids already stored for a level (read from the partition folders, no data files scanned)."""
+    try:
+        runs = read_store(spark, path).where(F.col("level") == level).select("run_id").distinct()
+        return {r[0] for r in runs.collect()}
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return set()
+        raise
+
+
+def unused_run_id(spark: SparkSession, path: str, level: str) -> int:
+    """A fresh ``yyyyMMddHHmmss`` run id; a second run within the same second takes the next free second."""
+    taken = stored_run_ids(spark, path, level)
+    stamp = _dt.datetime.now().replace(microsecond=0)
+    while new_run_id(stamp) in taken:
+        stamp += _dt.timedelta(seconds=1)
+    return new_run_id(stamp)
+
+
 def save_forecast(forecast: DataFrame, level: str, path: str, run_id: int | None = None) -> tuple[int, DataFrame]:
-    """Store a level's forecast as a new run; returns the run id and the run as read back."""
-    run_id = run_id or new_run_id()
+    """Store a level's forecast as a new run; returns the run id and the run as read back.
+
+    Without ``run_id`` a fresh id is chosen, so a new run never replaces an earlier one; passing the id of a
+    stored run replaces that run (a rerun after a stop).
+    """
+    run_id = run_id or unused_run_id(forecast.sparkSession, path, level)
     stored = write_runs(as_store_rows(forecast, level, run_id), path)
     run = stored.where((F.col("level") == level) & (F.col("run_id") == run_id))
     return run_id, run

@@ -73,3 +73,14 @@ def test_card_level_run_forecasts_each_card_once(spark, data, tmp_path):
     assert {r[0] for r in fc.select("prediction_month").distinct().collect()} == {"2025-04"}
     m = run.metrics.first()
     assert m["RMSE"] >= m["MAE"] >= 0
+
+
+def test_forecaster_refuses_to_score_untrained(data):
+    from demandcast.plans.forecast_run import Forecaster, NotTrainedError
+
+    lines, cards, members, *_ = data
+    f = Forecaster(lines, "card", members, cards)
+    with pytest.raises(NotTrainedError):
+        f.predict_next_month()
+    f.train("linear")
+    assert f.predict_next_month().count() == planted.N_CARDS

@@ -51,3 +51,23 @@ def test_csv_binds_by_name(spark, tmp_path):
         f.write("NO_OF_MEMBERS,CARD_TYPE,card_no,name,FAMILY_HEAD_ENG\n4.0,PH,0012,shop 1,Head One\n")
     row = read_raw(spark, path, "ration_cards").first()
     assert (row["card_no"], row["CARD_TYPE"], row["NO_OF_MEMBERS"]) == ("0012", "PH", "4.0")
+
+
+def test_key_normalisation_is_opt_in(spark):
+    from demandcast.sources.ingest import normalize_keys
+
+    df = spark.createDataFrame([("0012", "12345.0"), ("12", "77"), (None, None)], "card_no string, home_fps string")
+    same = normalize_keys(df, ["card_no", "home_fps"]).collect()
+    assert [tuple(r) for r in same] == [("0012", "12345.0"), ("12", "77"), (None, None)]
+    stripped = normalize_keys(df, ["card_no", "home_fps"], strip_leading_zeros=True, strip_decimal_suffix=True)
+    assert [tuple(r) for r in stripped.collect()] == [("12", "12345"), ("12", "77"), (None, None)]
+
+
+def test_commodity_labels(spark):
+    from demandcast.operators.report import commodity_labels
+
+    labels = spark.createDataFrame([("41", "commodity", "Rice"), ("A", "card_type", "Poorest")],
+                                   "code string, kind string, label string")
+    df = spark.createDataFrame([(41,), (99,)], "COMMODITY_CODE int")
+    got = {r[0]: r[1] for r in commodity_labels(df, labels).collect()}
+    assert got == {41: "Rice", 99: "99"}

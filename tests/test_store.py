@@ -41,3 +41,11 @@ def test_report_views_share_one_id(spark, tmp_path):
     listing = {r["view"]: r for r in report_store.write_views(views, str(tmp_path), 7).collect()}
     assert {k: (v["report_id"], v["num_rows"]) for k, v in listing.items()} == {"a": (7, 4), "b": (7, 1)}
     assert report_store.read_view(spark, str(tmp_path), "a", 7).agg(F.sum("predicted_qty_kg")).first()[0] == 50
+
+
+def test_new_runs_never_replace_each_other(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    first, _ = forecast_store.save_forecast(fx.forecast(spark), "card", path)
+    second, _ = forecast_store.save_forecast(fx.forecast(spark), "card", path)
+    assert first != second
+    assert forecast_store.read_store(spark, path).count() == 8
