@@ -81,30 +81,21 @@ def forecast_level(lines: DataFrame, level: str = "card", members: DataFrame | N
 
     Each entity gets one forecast row: when repeated card rows give a card several feature rows, their clipped
     predictions are averaged.  With ``store_path`` the forecast is saved as a new run of the level and the
-    returned forecast is that run as read back.
+    returned forecast is that run as read back.  Metrics and the top importances are logged.
     """
-    keys = LEVEL_KEYS[level]
-    feats, cols = level_features(lines, level, members, cards)
-    feats = materialise(feats)
-    train, test = split_rows(feats, cols)
-    model = fit_model(train, cols, model_type, **model_params)
-    metrics = holdout_metrics(model, test).persist(StorageLevel.MEMORY_AND_DISK)
+    f = Forecaster(lines, level, members, cards)
+    metrics = f.train(model_type, **model_params).persist(StorageLevel.MEMORY_AND_DISK)
     m = metrics.first()
     log.info("%s level %s holdout: MAE %.4f RMSE %.4f MAPE %s R2 %.4f", level, model_type, m["MAE"], m["RMSE"],
              m["MAPE"], m["R2"])
-    scored = model.predict(scoring_rows(feats, cols))
-    forecast = scored.groupBy(*keys).agg(
-        F.avg(clip_at_zero("prediction")).alias("predicted_qty_kg"),
-        F.first("prediction_month").alias("prediction_month"),
-    )
-    run = ForecastRun(level, keys, cols, model, metrics, forecast)
-    if store_path is not None:
-        run.run_id, stored = save_forecast(forecast, level, store_path)
-        run.forecast = stored.select(*keys, "predicted_qty_kg", "prediction_month")
-        log.info("stored %s forecast as run %d", level, run.run_id)
     if model_type != "linear":
-        top = sorted(model.importances(), key=lambda fv: -fv[1])[:10]
+        top = sorted(f.model.importances(), key=lambda fv: -fv[1])[:10]
         log.info("top importances: %s", top)
+    run = ForecastRun(level, f.keys, f.feature_cols, f.model, metrics, f.predict_next_month())
+    if store_path is not None:
+        run.run_id, stored = save_forecast(run.forecast, level, store_path)
+        run.forecast = stored.select(*f.keys, "predicted_qty_kg", "prediction_month")
+        log.info("stored %s forecast as run %d", level, run.run_id)
     return run
 
 

@@ -49,3 +49,11 @@ def test_new_runs_never_replace_each_other(spark, tmp_path):
     second, _ = forecast_store.save_forecast(fx.forecast(spark), "card", path)
     assert first != second
     assert forecast_store.read_store(spark, path).count() == 8
+
+
+def test_report_views_as_csv(spark, tmp_path):
+    views = {"a": fx.forecast(spark)}
+    listing = report_store.write_views(views, str(tmp_path), 9, fmt="csv").first()
+    assert listing["num_rows"] == 4
+    back = report_store.read_view(spark, str(tmp_path), "a", 9, fmt="csv")
+    assert back.agg(F.sum("predicted_qty_kg")).first()[0] == 50
