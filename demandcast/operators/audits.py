@@ -47,6 +47,23 @@ def card_dimension_check(raw_cards: DataFrame) -> DataFrame:
     )
 
 
+class DuplicateCards(ValueError):
+    """Raised when the card table lists a card more than once and uniqueness was required."""
+
+
+def require_unique_cards(cards: DataFrame) -> DataFrame:
+    """Return ``cards`` unchanged, or raise when a card number occurs more than once.
+
+    Repeated card rows multiply panel rows and count a card twice in the report views; jobs that must not
+    do so call this first.  The check is one aggregation; only up to five offending numbers reach the driver.
+    """
+    dup = cards.groupBy("card_no").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sample = [r["card_no"] for r in dup.limit(5).collect()]
+    if sample:
+        raise DuplicateCards(f"card numbers listed more than once, for example {sample}")
+    return cards
+
+
 def duplicate_line_audit(raw_lines: DataFrame) -> DataFrame:
     """Distinct lines occurring at least twice with all ten columns equal (NULLs equal), with their count."""
     cols = raw_lines.columns

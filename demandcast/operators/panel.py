@@ -73,7 +73,8 @@ def panel_months(lines: DataFrame) -> DataFrame:
     )
 
 
-def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_counts: bool = True) -> DataFrame:
+def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_counts: bool = True,
+                extra_months: int = 0) -> DataFrame:
     """Every entity in every month of the global range, missing months filled with zero.
 
     Entities are the observed non-null key combinations.  Months span all lines with a month, so months before
@@ -82,7 +83,8 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_count
 
     Columns: keys, ``month``, ``total_qty`` and, with ``with_counts``, ``num_transactions`` and
     ``num_commodities``.  Leave the counts out when only quantities are needed: each distinct count expands
-    the input rows before the shuffle.
+    the input rows before the shuffle.  ``extra_months`` appends that many zero-filled months after the last
+    observed one (rows to be forecast, whose features then end at the last observed month).
     """
     keys = list(keys)
     month = F.col("allotment_yearmonth")
@@ -100,7 +102,10 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_count
             F.collect_list(F.when(F.col(MONTH).isNotNull(), F.struct(F.col(MONTH), F.struct(*measures))))
         ).alias("_history")
     )
-    bounds = F.broadcast(month_bounds(lines))
+    bounds = month_bounds(lines)
+    if extra_months:
+        bounds = bounds.withColumn("last_month", F.add_months("last_month", extra_months))
+    bounds = F.broadcast(bounds)
     zero = {"total_qty": F.lit(0.0), "num_transactions": F.lit(0).cast("bigint"),
             "num_commodities": F.lit(0).cast("bigint")}
 

@@ -53,11 +53,16 @@ def level_mapping(lines: DataFrame, source: Sequence[str] = ("card_no",),
     return lines.where(cond).select(*cols).distinct()
 
 
-def forecast_master(forecast: DataFrame, cards: DataFrame, lines: DataFrame) -> DataFrame:
+def forecast_master(forecast: DataFrame, cards: DataFrame, lines: DataFrame, unique_cards: bool = False) -> DataFrame:
     """Card forecasts tagged with card type (default PH) and latest shop (default UNKNOWN).
 
     A card with two distinct types yields two rows, each with the whole forecast, as the per-type views need.
+    With ``unique_cards`` a card listed twice in the card table stops the job instead.
     """
+    if unique_cards:
+        from demandcast.operators.audits import require_unique_cards
+
+        require_unique_cards(cards)
     types = card_type_map(cards)
     shops = latest_shop(lines)
     return (

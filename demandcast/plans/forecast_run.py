@@ -48,11 +48,23 @@ class ForecastRun:
         return importance_table(self.model)
 
 
+# Forecast horizons: score the last observed month's row and label it next month (the original tool's
+# behaviour), or extend the panel by one month and score that row, whose lags end at the last observed month.
+HORIZONS = ("last_row", "next")
+
+
 def level_features(lines: DataFrame, level: str, members: DataFrame | None = None,
-                   cards: DataFrame | None = None, with_household: bool = True) -> tuple[DataFrame, list[str]]:
-    """Feature table of a level and the list of its model features."""
+                   cards: DataFrame | None = None, with_household: bool = True,
+                   horizon: str = "last_row") -> tuple[DataFrame, list[str]]:
+    """Feature table of a level and the list of its model features.
+
+    With ``horizon='next'`` the panel carries one extra, zero-filled month after the last observed one; that
+    month's rows are for scoring only and never for training.
+    """
+    if horizon not in HORIZONS:
+        raise ValueError(f"unknown horizon {horizon!r}; use one of {HORIZONS}")
     keys = LEVEL_KEYS[level]
-    panel = dense_panel(lines, keys, with_counts=False)
+    panel = dense_panel(lines, keys, with_counts=False, extra_months=1 if horizon == "next" else 0)
     household = with_household and "card_no" in keys and members is not None and cards is not None
     profile = household_profile(members) if household else None
     feats = feature_table(panel, keys, profile, cards if household else None)
@@ -76,14 +88,14 @@ def split_rows(features: DataFrame, feature_cols: list[str]) -> tuple[DataFrame,
 
 def forecast_level(lines: DataFrame, level: str = "card", members: DataFrame | None = None,
                    cards: DataFrame | None = None, model_type: str = "gradient_boosting",
-                   store_path: str | None = None, **model_params) -> ForecastRun:
+                   store_path: str | None = None, horizon: str = "last_row", **model_params) -> ForecastRun:
     """Fit one global model for a level on all months but the last usable one, score the last panel month.
 
     Each entity gets one forecast row: when repeated card rows give a card several feature rows, their clipped
     predictions are averaged.  With ``store_path`` the forecast is saved as a new run of the level and the
     returned forecast is that run as read back.  Metrics and the top importances are logged.
     """
-    f = Forecaster(lines, level, members, cards)
+    f = Forecaster(lines, level, members, cards, horizon=horizon)
     metrics = f.train(model_type, **model_params).persist(StorageLevel.MEMORY_AND_DISK)
     m = metrics.first()
     log.info("%s level %s holdout: MAE %.4f RMSE %.4f MAPE %s R2 %.4f", level, model_type, m["MAE"], m["RMSE"],
@@ -126,8 +138,11 @@ class Forecaster:
     """
 
     def __init__(self, lines: DataFrame, level: str = "card", members: DataFrame | None = None,
-                 cards: DataFrame | None = None):
+                 cards: DataFrame | None = None, horizon: str = "last_row"):
+        if horizon not in HORIZONS:
+            raise ValueError(f"unknown horizon {horizon!r}; use one of {HORIZONS}")
         self.level = level
+        self.horizon = horizon
         self.keys = LEVEL_KEYS[level]
         self._lines, self._members, self._cards = lines, members, cards
         self.features: DataFrame | None = None
@@ -136,15 +151,30 @@ class Forecaster:
 
     def prepare(self) -> DataFrame:
         """Builds and materialises the level's feature table."""
-        feats, self.feature_cols = level_features(self._lines, self.level, self._members, self._cards)
+        feats, self.feature_cols = level_features(self._lines, self.level, self._members, self._cards,
+                                                  horizon=self.horizon)
         self.features = materialise(feats)
         return self.features
 
+    def _observed(self) -> DataFrame:
+        """Feature rows of observed months (the appended forecast month is excluded)."""
+        if self.horizon == "last_row":
+            return self.features
+        last = F.broadcast(self.features.agg(F.max("month").alias("_m")))
+        return self.features.crossJoin(last).where(F.col("month") < F.col("_m")).drop("_m")
+
+    def scoring_rows(self) -> DataFrame:
+        """The rows the forecast scores, features filled with 0, with their ``prediction_month``."""
+        if self.features is None:
+            self.prepare()
+        offset = 1 if self.horizon == "last_row" else 0
+        return scoring_rows(self.features, self.feature_cols, label_offset=offset)
+
     def train(self, model_type: str = "gradient_boosting", **params) -> DataFrame:
         """Fits on all usable months but the last and returns the holdout metrics."""
         if self.features is None:
             self.prepare()
-        train, test = split_rows(self.features, self.feature_cols)
+        train, test = split_rows(self._observed(), self.feature_cols)
         self.model = fit_model(train, self.feature_cols, model_type, **params)
         return holdout_metrics(self.model, test)
 
@@ -156,7 +186,7 @@ class Forecaster:
     def predict_next_month(self) -> DataFrame:
         """One clipped forecast per entity, scored from the last panel month's features."""
         model = self._require_model()
-        scored = model.predict(scoring_rows(self.features, self.feature_cols))
+        scored = model.predict(self.scoring_rows())
         return scored.groupBy(*self.keys).agg(
             F.avg(clip_at_zero("prediction")).alias("predicted_qty_kg"),
             F.first("prediction_month").alias("prediction_month"),

@@ -179,3 +179,13 @@ def test_constant_actuals_r2(spark):
     assert regression_metrics(off).first()["R2"] == 0.0
     zeros = spark.createDataFrame([(0.0, 1.0)], "actual double, prediction double")
     assert regression_metrics(zeros).first()["MAPE"] is None
+
+
+def test_optional_unique_card_check(spark, inputs):
+    from demandcast.operators.audits import DuplicateCards
+
+    lines, cards, _ = inputs
+    report.forecast_master(fx.forecast(spark), cards, lines, unique_cards=True)
+    twice = typed_cards(fx.raw_cards(spark, fx.CARDS + [("001", "S", "4")]))
+    with pytest.raises(DuplicateCards):
+        report.forecast_master(fx.forecast(spark), twice, lines, unique_cards=True)

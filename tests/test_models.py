@@ -84,3 +84,19 @@ def test_forecaster_refuses_to_score_untrained(data):
         f.predict_next_month()
     f.train("linear")
     assert f.predict_next_month().count() == planted.N_CARDS
+
+
+def test_next_month_horizon_scores_the_appended_month(data):
+    from demandcast.plans.forecast_run import Forecaster
+
+    lines, cards, members, feats, *_ = data
+    f = Forecaster(lines, "card", members, cards, horizon="next")
+    rows = f.scoring_rows()
+    assert {r[0] for r in rows.select("prediction_month").distinct().collect()} == {"2025-04"}
+    last_obs = feats.where(F.col("month") == F.lit("2025-03-01").cast("date")).select(
+        "card_no", F.col("total_qty").alias("last_qty"))
+    joined = rows.join(last_obs, "card_no").where(F.abs(F.col("lag_1") - F.col("last_qty")) > 1e-9)
+    assert joined.count() == 0
+    f.train("linear")
+    fc = f.predict_next_month()
+    assert fc.count() == planted.N_CARDS and fc.where("predicted_qty_kg < 0").count() == 0
