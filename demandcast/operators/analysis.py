@@ -108,12 +108,15 @@ def cold_start_estimate(cards: DataFrame, lines: DataFrame, demographic_panel: D
     )
 
 
-def inactive_cards(panel: DataFrame, threshold: int = 3) -> DataFrame:
+def inactive_cards(panel: DataFrame, threshold: int = 3, bounds: DataFrame | None = None) -> DataFrame:
     """Cards whose last month with positive quantity lies ``threshold`` or more months before the panel end.
 
-    The end month comes from the whole panel; cards never active are not listed.
+    The end month is the panel's last month (from ``bounds``, the one-row month range, when given); cards never
+    active are not listed.
     """
-    end = F.broadcast(panel.agg(F.max(MONTH).alias("_end")))
+    end_month = panel.agg(F.max(MONTH).alias("_end")) if bounds is None else bounds.select(
+        F.col("last_month").alias("_end"))
+    end = F.broadcast(end_month)
     last = panel.where(F.col(QTY) > 0).groupBy("card_no").agg(F.max(MONTH).alias("last_active_month"))
     return (
         last.crossJoin(end)
@@ -187,15 +190,17 @@ def forecast_vs_actual(saved: DataFrame, panel: DataFrame, level: str = "card")
                                                   "MAPE", "R2")
 
 
-def next_month_baselines(panel: DataFrame, keys: Sequence[str] = ("card_no",)) -> DataFrame:
+def next_month_baselines(panel: DataFrame, keys: Sequence[str] = ("card_no",),
+                         bounds: DataFrame | None = None) -> DataFrame:
     """Naive forecasts for the month after the panel, from the last observed months.
 
     ``last_value`` is the entity's quantity in the last panel month; ``rolling_mean`` the mean of its last three
     panel months (zeros included).  Negatives become 0.
     """
     keys = list(keys)
-    bounds = F.broadcast(panel.agg(F.max(MONTH).alias("_end")))
-    recent = panel.crossJoin(bounds).where(F.col(MONTH) > F.add_months("_end", -3))
+    end = panel.agg(F.max(MONTH).alias("_end")) if bounds is None else bounds.select(
+        F.col("last_month").alias("_end"))
+    recent = panel.crossJoin(F.broadcast(end)).where(F.col(MONTH) > F.add_months("_end", -3))
     per = recent.groupBy(*keys).agg(
         F.max_by(QTY, MONTH).alias("last_value"),
         F.avg(QTY).alias("rolling_mean"),

@@ -67,15 +67,22 @@ def temporal_split(rows: DataFrame) -> DataFrame:
     ).drop("_test_month")
 
 
-def scoring_rows(features: DataFrame, feature_cols: Sequence[str], label_offset: int = 1) -> DataFrame:
+def scoring_rows(features: DataFrame, feature_cols: Sequence[str], label_offset: int = 1,
+                 bounds: DataFrame | None = None) -> DataFrame:
     """Each entity's feature row at the last panel month, NULL features as 0, labelled ``label_offset`` months on.
 
     With the default offset this is the original tool's horizon: the scored row's lags end one month before the
     last month and its calendar is the last month's, so the value describes the last observed month while
     carrying the next month's label.  A panel extended by one month is scored with offset 0 instead.
+
+    ``bounds`` is the one-row frame of the panel's month range (``last_month``); without it the last month is
+    found by scanning ``features`` once more.
     """
-    last = F.broadcast(features.agg(F.max(MONTH).alias("_last_month")))
-    rows = features.crossJoin(last).where(F.col(MONTH) == F.col("_last_month"))
+    if bounds is None:
+        last = features.agg(F.max(MONTH).alias("_last_month"))
+    else:
+        last = bounds.select(F.col("last_month").alias("_last_month"))
+    rows = features.crossJoin(F.broadcast(last)).where(F.col(MONTH) == F.col("_last_month"))
     rows = rows.fillna(0, subset=list(feature_cols))
     return rows.withColumn("prediction_month", year_month_label(F.add_months("_last_month", label_offset))).drop(
         "_last_month"

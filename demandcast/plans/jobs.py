@@ -163,16 +163,18 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = modeling.scoring_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
+    i = Inputs(spark, data_dir)
+    rows = modeling.scoring_rows(_card_features(i), CARD_FEATURES, bounds=panel.month_bounds(i.lines))
     return rows.select("card_no", "prediction_month", *CARD_FEATURES)
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both naive baselines scored from each card's row at the last panel month."""
-    p = _card_panel(Inputs(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    p = _card_panel(i)
     feats = p.select("card_no", MONTH, "total_qty", *features.lag_columns(["card_no"], [1]),
                      *features.rolling_columns(["card_no"], [3])[:1])
-    rows = modeling.scoring_rows(feats, ["lag_1", "rolling_mean_3m"])
+    rows = modeling.scoring_rows(feats, ["lag_1", "rolling_mean_3m"], bounds=panel.month_bounds(i.lines))
     return rows.select(
         "card_no",
         F.inline(F.array(*[
@@ -186,7 +188,8 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.next_month_baselines(_card_panel(Inputs(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return analysis.next_month_baselines(_card_panel(i), bounds=panel.month_bounds(i.lines))
 
 
 def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +230,7 @@ def predict_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = materialise(_card_features(i))
     train, _ = split_rows(feats, CARD_FEATURES)
     model = modeling.fit_ridge(train, CARD_FEATURES)
-    scored = model.predict(modeling.scoring_rows(feats, CARD_FEATURES))
+    scored = model.predict(modeling.scoring_rows(feats, CARD_FEATURES, bounds=panel.month_bounds(i.lines)))
     return scored.select("card_no", modeling.clip_at_zero("prediction").alias("predicted_qty_kg"),
                          "prediction_month")
 
@@ -462,7 +465,8 @@ def complete_card_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.inactive_cards(_card_panel(Inputs(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return analysis.inactive_cards(_card_panel(i), bounds=panel.month_bounds(i.lines))
 
 
 def card_activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
