@@ -89,16 +89,20 @@ def cold_start_estimate(cards: DataFrame, lines: DataFrame, demographic_panel: D
     """Demand estimate for each card row of a card without history.
 
     Tiers: mean panel quantity of the same (type, size); else of the same type; else of all panel rows.  A NULL
-    type or size matches nothing at its tier.  The lookup tables are grouped by type and size, so they grow
-    with the number of distinct types, not with cards; the overall mean is one row.
+    type or size matches nothing at its tier.  All three tiers come from one ``rollup`` over the panel (one
+    pass, partial aggregation), and the lookup tables grow with the number of distinct types and sizes, not
+    with cards; the overall mean is one row.
     """
     fresh = new_cards(cards, lines)
     rows = cards.join(fresh, "card_no", "left_semi").select("card_no", "CARD_TYPE", "NO_OF_MEMBERS")
-    by_profile = demographic_panel.where(F.col("CARD_TYPE").isNotNull() & F.col("NO_OF_MEMBERS").isNotNull()) \
-        .groupBy("CARD_TYPE", "NO_OF_MEMBERS").agg(F.avg(QTY).alias("_m_profile"))
-    by_type = demographic_panel.where(F.col("CARD_TYPE").isNotNull()) \
-        .groupBy("CARD_TYPE").agg(F.avg(QTY).alias("_m_type"))
-    overall = F.broadcast(demographic_panel.agg(F.avg(QTY).alias("_m_all")))
+    means = demographic_panel.rollup("CARD_TYPE", "NO_OF_MEMBERS").agg(
+        F.avg(QTY).alias("_mean"), F.grouping_id().alias("_level"))
+    by_profile = means.where((F.col("_level") == 0) & F.col("CARD_TYPE").isNotNull()
+                             & F.col("NO_OF_MEMBERS").isNotNull()).select(
+        "CARD_TYPE", "NO_OF_MEMBERS", F.col("_mean").alias("_m_profile"))
+    by_type = means.where((F.col("_level") == 1) & F.col("CARD_TYPE").isNotNull()).select(
+        "CARD_TYPE", F.col("_mean").alias("_m_type"))
+    overall = F.broadcast(means.where(F.col("_level") == 3).select(F.col("_mean").alias("_m_all")))
     return (
         rows.join(by_profile, ["CARD_TYPE", "NO_OF_MEMBERS"], "left")
         .join(by_type, "CARD_TYPE", "left")
@@ -172,12 +176,15 @@ def shop_month_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def forecast_vs_actual(saved: DataFrame, panel: DataFrame, level: str = "card") -> DataFrame:
+def forecast_vs_actual(saved: DataFrame, panel: DataFrame, level: str = "card",
+                       month_table: DataFrame | None = None) -> DataFrame:
     """Accuracy of each saved card-level run whose month lies within the panel, against actual card totals.
 
-    A forecast row whose card is not in the panel has actual 0.
+    A forecast row whose card is not in the panel has actual 0.  ``month_table`` (one row per panel month, from
+    :func:`demandcast.operators.panel.panel_months`) spares a second pass over the panel.
     """
-    months = panel.select(year_month_label(MONTH).alias("prediction_month")).distinct()
+    months = panel.select(year_month_label(MONTH).alias("prediction_month")).distinct() if month_table is None \
+        else month_table.select(year_month_label(MONTH).alias("prediction_month"))
     runs = saved.where(F.col("level") == level).join(F.broadcast(months), "prediction_month", "left_semi")
     actual = panel.select("card_no", year_month_label(MONTH).alias("prediction_month"), F.col(QTY).alias("_act"))
     scored = runs.join(actual, ["card_no", "prediction_month"], "left").select(

@@ -132,7 +132,8 @@ def card_type_breakdown(master: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_cards"),
         F.avg(QTY).alias("avg_per_card"),
     )
-    grand = F.broadcast(master.agg(F.sum(QTY).alias("_grand")))
+    # The grand total is the sum of the few per-type totals, so the master is aggregated once.
+    grand = F.broadcast(per_type.agg(F.sum("total_qty_kg").alias("_grand")))
     return (
         per_type.crossJoin(grand)
         .select(

@@ -483,7 +483,7 @@ def shop_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return analysis.forecast_vs_actual(i.saved, _card_panel(i))
+    return analysis.forecast_vs_actual(i.saved, _card_panel(i), month_table=panel.panel_months(i.lines))
 
 
 def shop_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
