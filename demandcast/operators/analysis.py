@@ -226,3 +226,22 @@ def next_month_baselines(panel: DataFrame, keys: Sequence[str] = ("card_no",),
 def month_range(lines: DataFrame) -> DataFrame:
     """One row with the first and last month of the panel range."""
     return month_bounds(lines)
+
+
+def shop_switching(lines: DataFrame) -> DataFrame:
+    """Per allotment month: cards collecting at a shop, and those collecting at two or more shops that month.
+
+    Cards may collect away from their home shop; the share that does so each month tells how far stock plans
+    built on a single shop per card can drift.  Distinct shops are counted per (month, card) first, which the
+    planner spreads by (month, card, shop), so a busy card or month is not a hot spot.
+    """
+    per_card = (
+        lines.where(F.col("card_no").isNotNull() & F.col("home_fps").isNotNull()
+                    & F.col("ALLOTMENT_MONTH").isNotNull())
+        .groupBy(year_month_label("ALLOTMENT_MONTH").alias("allotment_yearmonth"), "card_no")
+        .agg(F.count_distinct("home_fps").alias("_shops"))
+    )
+    return per_card.groupBy("allotment_yearmonth").agg(
+        F.count(F.lit(1)).alias("num_cards"),
+        F.count_if(F.col("_shops") >= 2).alias("multi_shop_cards"),
+    )

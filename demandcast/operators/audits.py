@@ -104,3 +104,19 @@ def unparsable_quantities(raw_lines: DataFrame) -> DataFrame:
         raw_lines.where(F.col("qty").isNotNull() & parse_number("qty").isNull())
         .groupBy("qty").agg(F.count(F.lit(1)).alias("num_lines"))
     )
+
+
+def household_size_mismatch(cards: DataFrame, members: DataFrame) -> DataFrame:
+    """Card rows whose declared household size differs from the member list, or cannot be read.
+
+    ``listed_members`` counts the distinct member ids listed for the card (0 when none); ``declared_members``
+    is the parsed ``NO_OF_MEMBERS`` of typed cards.  Both feed the model's household features, so a mismatch
+    is worth fixing at the source.  One row per distinct (card, declared size) that disagrees.
+    """
+    listed = members.groupBy("card_no").agg(F.count_distinct("member_id").alias("listed_members"))
+    declared = cards.select("card_no", F.col("NO_OF_MEMBERS").alias("declared_members")).distinct()
+    out = declared.join(listed, "card_no", "left").select(
+        "card_no", "declared_members", F.coalesce("listed_members", F.lit(0)).alias("listed_members"))
+    return out.where(
+        F.col("declared_members").isNull() | (F.col("declared_members") != F.col("listed_members"))
+    ).withColumn("difference", F.col("declared_members") - F.col("listed_members"))

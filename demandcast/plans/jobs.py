@@ -33,38 +33,46 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed member table (age parsed leniently), written to the shared store and read back."""
     i = Inputs(spark, data_dir)
     return ingest.ingest_members(i.raw("card_members"), storage_path(spark, "typed", "members"))
 
 
 def ingest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed card table (household size parsed leniently), written and read back; logs repeated card numbers."""
     i = Inputs(spark, data_dir)
     return ingest.ingest_cards(i.raw("ration_cards"), storage_path(spark, "typed", "cards"))
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load summary: rows, allotment range and distinct cards of the three raw inputs."""
     i = Inputs(spark, data_dir)
     return audits.input_profile(i.raw("ration_txn"), i.raw("card_members"), i.raw("ration_cards"))
 
 
 def card_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards listed more than once, how many types their copies carry and whether the copies are identical."""
     return audits.card_dimension_check(Inputs(spark, data_dir).raw("ration_cards"))
 
 
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection lines repeated with every column equal, with their number of copies."""
     return audits.duplicate_line_audit(Inputs(spark, data_dir).raw("ration_txn"))
 
 
 def card_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per card type taken from the card table, lines without a type under NULL."""
     i = Inputs(spark, data_dir)
     return audits.card_type_audit(i.lines, i.cards)
 
 
 def qty_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean and count of quantities per card category written on the lines."""
     return audits.qty_by(Inputs(spark, data_dir).lines, "card_category")
 
 
 def qty_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean and count of quantities per commodity code."""
     return audits.qty_by(Inputs(spark, data_dir).lines, "COMMODITY_CODE")
 
 
@@ -72,18 +80,22 @@ def qty_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card x allotment month totals over observed combinations: quantity, visits, commodities."""
     return panel.monthly_totals(Inputs(spark, data_dir).lines, ["card_no"])
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop x commodity pairs that actually occur on some line."""
     return panel.distinct_entities(Inputs(spark, data_dir).lines, ["home_fps", "COMMODITY_CODE"])
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free card x month panel over the global month range, missing months as zero."""
     return panel.dense_panel(Inputs(spark, data_dir).lines, ["card_no"])
 
 
 def dense_panel_fps_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free shop x commodity x month panel over the observed pairs."""
     return panel.dense_panel(Inputs(spark, data_dir).lines, ["home_fps", "COMMODITY_CODE"])
 
 
@@ -92,20 +104,24 @@ def _card_panel(i: Inputs, with_counts: bool = False) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar features of each month of the panel range."""
     return features.calendar_table(panel.panel_months(Inputs(spark, data_dir).lines))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's quantity 1, 2, 3, 6 and 12 months earlier on the dense panel."""
     p = _card_panel(Inputs(spark, data_dir))
     return p.select("card_no", MONTH, "total_qty", *features.lag_columns(["card_no"], features.LAGS))
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of each card's previous 3 and 6 months."""
     p = _card_panel(Inputs(spark, data_dir))
     return p.select("card_no", MONTH, *features.rolling_columns(["card_no"]))
 
 
 def yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's change against the same month a year earlier (not a model input: it holds the label)."""
     p = _card_panel(Inputs(spark, data_dir))
     lag12 = features.lag_columns(["card_no"], [12])[0]
     return p.select("card_no", MONTH, "total_qty", lag12).withColumn(
@@ -113,20 +129,24 @@ def yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier active months, mean earlier quantity, panel position and activity rate per card-month."""
     p = _card_panel(Inputs(spark, data_dir))
     return p.select("card_no", MONTH, *features.history_columns(["card_no"]))
 
 
 def encode_card_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed numeric model code of each card row's type."""
     cards = Inputs(spark, data_dir).raw("ration_cards")
     return cards.select("card_no", "CARD_TYPE", encode_type("CARD_TYPE").alias("card_type_encoded"))
 
 
 def household_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-card household profile from the member list."""
     return build_household_profile(Inputs(spark, data_dir).members)
 
 
 def attach_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card panel rows with household profile, card type, its code and household size."""
     i = Inputs(spark, data_dir)
     out = features.attach_demographics(_card_panel(i), build_household_profile(i.members), i.cards)
     return out.select("card_no", MONTH, "total_qty", "num_members", "avg_age", "gender_ratio", "num_children",
@@ -134,12 +154,14 @@ def attach_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-level model table: the 25 features and the label per card-month."""
     i = Inputs(spark, data_dir)
     feats, _ = level_features(i.lines, "card", i.members, i.cards)
     return feats
 
 
 def feature_table_fps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop-level model table: the 17 time features and the label per shop-month."""
     feats, _ = level_features(Inputs(spark, data_dir).lines, "fps")
     return feats
 
@@ -153,16 +175,19 @@ def _card_features(i: Inputs) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-level feature rows with every feature present; fails when none qualify."""
     rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
     return modeling.require_rows(rows).select("card_no", MONTH, "total_qty")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows split by time: the latest month is the holdout."""
     rows = modeling.require_rows(modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES))
     return modeling.temporal_split(rows).select("card_no", MONTH, "total_qty", "split")
 
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's features at the last panel month, gaps as 0, labelled with the next month."""
     i = Inputs(spark, data_dir)
     rows = modeling.scoring_rows(_card_features(i), CARD_FEATURES, bounds=panel.month_bounds(i.lines))
     return rows.select("card_no", "prediction_month", *CARD_FEATURES)
@@ -188,11 +213,13 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive forecasts for the month after the data, from the last observed months."""
     i = Inputs(spark, data_dir)
     return analysis.next_month_baselines(_card_panel(i), bounds=panel.month_bounds(i.lines))
 
 
 def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the last-value and rolling-mean baselines at card level."""
     i = Inputs(spark, data_dir)
     _, test = split_rows(_card_features(i), CARD_FEATURES)
     return modeling.baseline_metrics(test)
@@ -212,20 +239,24 @@ def _train_metrics(spark: SparkSession, data_dir: str, model_type: str) -> DataF
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees fitted on card-level training months; holdout accuracy and row counts."""
     return _train_metrics(spark, data_dir, "gradient_boosting")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest fitted on card-level training months; holdout accuracy and row counts."""
     return _train_metrics(spark, data_dir, "random_forest")
 
 
 def train_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge regression on standardised card-level features; its coefficients and intercept."""
     train, _ = _card_split(Inputs(spark, data_dir))
     model = modeling.fit_ridge(train, CARD_FEATURES)
     return modeling.ridge_coefficients(model, train)
 
 
 def predict_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card forecasts of the fitted ridge model, clipped at zero."""
     i = Inputs(spark, data_dir)
     feats = materialise(_card_features(i))
     train, _ = split_rows(feats, CARD_FEATURES)
@@ -236,12 +267,14 @@ def predict_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking of the 25 card-level features in the fitted boosted model."""
     train, _ = _card_split(Inputs(spark, data_dir))
     model = modeling.fit_model(train, CARD_FEATURES, "gradient_boosting")
     return modeling.importance_table(model)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of each learner and both baselines at card level, to choose a model."""
     i = Inputs(spark, data_dir)
     return compare_models(i.lines, i.members, i.cards)
 
@@ -258,22 +291,27 @@ def _forecast(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
 
 
 def forecast_card_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole card-level run: features with household data, holdout fit, forecast stored as a new run."""
     return _forecast(spark, data_dir, "card")
 
 
 def forecast_fps_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole shop-level run: time features, holdout fit, forecast stored as a new run."""
     return _forecast(spark, data_dir, "fps")
 
 
 def forecast_commodity_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole commodity-level run: time features, holdout fit, forecast stored as a new run."""
     return _forecast(spark, data_dir, "commodity")
 
 
 def forecast_fps_commodity_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole shop x commodity run: time features, holdout fit, forecast stored as a new run."""
     return _forecast(spark, data_dir, "fps_commodity")
 
 
 def forecast_card_commodity_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole card x commodity run with household features; forecast stored as a new run."""
     return _forecast(spark, data_dir, "card_commodity")
 
 
@@ -287,14 +325,17 @@ def save_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the newest saved card-level run; fails when there is none."""
     return forecast_store.latest_run(Inputs(spark, data_dir).saved, "card")
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities, total, mean and month of the newest card-level run."""
     return report.forecast_summary(forecast_store.latest_run(Inputs(spark, data_dir).saved, "card"))
 
 
 def top_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cards with the largest forecast in the newest card-level run."""
     return report.top_forecasts(forecast_store.latest_run(Inputs(spark, data_dir).saved, "card"))
 
 
@@ -306,55 +347,68 @@ def _master(i: Inputs) -> DataFrame:
 
 
 def forecast_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest card forecasts tagged with card type and latest shop, the base of the report views."""
     return _master(Inputs(spark, data_dir))
 
 
 def mapped_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows whose card has a known shop."""
     return report.mapped_cards(_master(Inputs(spark, data_dir)))
 
 
 def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows and rows with a known shop, per card type and in total."""
     return report.master_coverage(_master(Inputs(spark, data_dir)))
 
 
 def overall_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report view 1: grand total, cards, shops and the two averages."""
     return report.overall_aggregate(_master(Inputs(spark, data_dir)))
 
 
 def overall_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report view 1 as five named metrics."""
     return report.overall_metrics_long(report.overall_aggregate(_master(Inputs(spark, data_dir))))
 
 
 def card_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report view 2: forecast per card type with its share of the grand total."""
     return report.card_type_breakdown(_master(Inputs(spark, data_dir)))
 
 
 def shop_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report view 3: forecast per shop, largest first."""
     return report.shop_breakdown(_master(Inputs(spark, data_dir)))
 
 
 def shop_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report view 4: forecast per shop and card type."""
     return report.shop_type_breakdown(_master(Inputs(spark, data_dir)))
 
 
 def shop_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shops by card-type columns with shop totals and a TOTAL row."""
     return report.shop_type_pivot(_master(Inputs(spark, data_dir)))
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks that the type, shop and shop x type views sum to the grand total."""
     return report.reconcile_totals(_master(Inputs(spark, data_dir)))
 
 
 def reconcile_card_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks each pivot column total against view 2's total for that type."""
     master = _master(Inputs(spark, data_dir))
     return report.reconcile_card_types(report.shop_type_pivot(master), report.card_type_breakdown(master))
 
 
 def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report view 5: actual quantity, visits, cards and mean per card per allotment month."""
     return report.monthly_history(Inputs(spark, data_dir).lines)
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly history followed by the forecast month's total."""
     i = Inputs(spark, data_dir)
     run = forecast_store.latest_run(i.saved, "card")
     master = report.forecast_master(run, i.cards, i.lines)
@@ -363,42 +417,51 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_shops_with_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest shops by forecast plus one row for all the others."""
     return report.top_shops_with_remainder(report.shop_breakdown(_master(Inputs(spark, data_dir))))
 
 
 def top_pivot_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 pivot rows with the largest shop total."""
     return report.top_pivot_shops(report.shop_type_pivot(_master(Inputs(spark, data_dir))))
 
 
 def card_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display name of each card type in the card table."""
     i = Inputs(spark, data_dir)
     return report.card_type_labels(i.raw("ration_cards"), i.labels)
 
 
 def card_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (card, card type) pairs of the card table."""
     return report.card_type_map(Inputs(spark, data_dir).raw("ration_cards"))
 
 
 def latest_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's shop on its latest line in allotment order."""
     return report.latest_shop(Inputs(spark, data_dir).raw("ration_txn"))
 
 
 def level_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card-to-shop link in the history."""
     return report.level_mapping(Inputs(spark, data_dir).raw("ration_txn"))
 
 
 def rollup_forecast_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card forecasts credited in full to every shop each card ever used."""
     i = Inputs(spark, data_dir)
     return report.rollup_forecast(forecast_store.latest_run(i.saved, "card"), i.raw("ration_txn"), mapping="all")
 
 
 def rollup_forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card forecasts moved to each card's latest shop, conserving the total."""
     i = Inputs(spark, data_dir)
     return report.rollup_forecast(forecast_store.latest_run(i.saved, "card"), i.raw("ration_txn"),
                                   mapping="latest")
 
 
 def save_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five report views of the newest card run written under one report id, listed as read back."""
     from demandcast.plans.report_run import build_views
 
     i = Inputs(spark, data_dir)
@@ -421,11 +484,13 @@ def forecast_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection lines of type-A cards, typed by the card table."""
     i = Inputs(spark, data_dir)
     return analysis.segment_transactions(i.lines, i.raw("ration_cards"), "A")
 
 
 def segment_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and deviation of type-A per-card monthly totals; logs untyped lines."""
     i = Inputs(spark, data_dir)
     audit = audits.card_type_audit(i.lines, i.raw("ration_cards"))
     unmatched = audit.where(F.col("CARD_TYPE").isNull()).agg(F.sum("num_lines")).first()[0] or 0
@@ -434,6 +499,7 @@ def segment_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered cards without any collection line."""
     i = Inputs(spark, data_dir)
     return analysis.new_cards(i.raw("ration_cards"), i.raw("ration_txn"))
 
@@ -443,10 +509,12 @@ def _demographic_panel(i: Inputs) -> DataFrame:
 
 
 def profile_mean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean panel quantity per card type and household size."""
     return analysis.profile_mean_table(_demographic_panel(Inputs(spark, data_dir)))
 
 
 def cold_start_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand estimates for new cards from similar households."""
     i = Inputs(spark, data_dir)
     return analysis.cold_start_estimate(i.cards, i.lines, _demographic_panel(i))
 
@@ -465,23 +533,28 @@ def complete_card_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose last active month lies three or more months before the end of the data."""
     i = Inputs(spark, data_dir)
     return analysis.inactive_cards(_card_panel(i), bounds=panel.month_bounds(i.lines))
 
 
 def card_activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, continuing, returning and lapsed collectors per month."""
     return analysis.card_activity_transitions(_card_panel(Inputs(spark, data_dir)))
 
 
 def collection_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, visits and quantity by months between allotment and collection."""
     return analysis.collection_timing(Inputs(spark, data_dir).lines)
 
 
 def shop_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, visits and cards per shop and allotment month."""
     return analysis.shop_month_history(Inputs(spark, data_dir).lines)
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of saved card runs whose month has since been observed."""
     i = Inputs(spark, data_dir)
     return analysis.forecast_vs_actual(i.saved, _card_panel(i), month_table=panel.panel_months(i.lines))
 
@@ -498,19 +571,23 @@ def shop_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly history with sketched distinct counts."""
     return approx.approx_monthly_history(Inputs(spark, data_dir).lines)
 
 
 def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of per-card monthly totals per card type."""
     i = Inputs(spark, data_dir)
     return approx.approx_segment_quantiles(i.lines, i.raw("ration_cards"))
 
 
 def approx_shop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop exact line count and sketched distinct cards."""
     return approx.approx_shop_reach(Inputs(spark, data_dir).raw("ration_txn"))
 
 
 def approx_top_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 shops with the most lines."""
     return approx.approx_top_shops(Inputs(spark, data_dir).raw("ration_txn"))
 
 
@@ -534,6 +611,7 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card x month totals maintained by a restartable stream over the folder's lines."""
     from demandcast.streaming.monthly import monthly_totals_stream
 
     root = _stream_root(spark, "stream_totals")
@@ -543,6 +621,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly history maintained by a restartable stream over the folder's lines."""
     from demandcast.streaming.monthly import monthly_history_stream
 
     root = _stream_root(spark, "stream_history")
@@ -577,3 +656,14 @@ def level_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       "MAPE", "R2")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def household_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card rows whose declared household size disagrees with their member list."""
+    i = Inputs(spark, data_dir)
+    return audits.household_size_mismatch(i.cards, i.members)
+
+
+def shop_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, cards collecting at any shop and cards collecting at two or more shops."""
+    return analysis.shop_switching(Inputs(spark, data_dir).raw("ration_txn"))
