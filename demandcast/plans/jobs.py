@@ -19,7 +19,7 @@ from demandcast.operators.features import household_profile as build_household_p
 from demandcast.plans.forecast_run import compare_models, forecast_level, level_features, materialise, split_rows
 from demandcast.plans.inputs import Inputs
 from demandcast.sources import forecast_store, ingest, report_store
-from demandcast.sources.storage import storage_path
+from demandcast.sources.storage import dataset_path
 
 log = logging.getLogger("demandcast.jobs")
 
@@ -29,19 +29,19 @@ log = logging.getLogger("demandcast.jobs")
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transaction table, written to the shared store and read back."""
     i = Inputs(spark, data_dir)
-    return ingest.ingest_transactions(i.raw("ration_txn"), storage_path(spark, "typed", "transactions"))
+    return ingest.ingest_transactions(i.raw("ration_txn"), dataset_path(spark, data_dir, "typed", "transactions"))
 
 
 def ingest_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed member table (age parsed leniently), written to the shared store and read back."""
     i = Inputs(spark, data_dir)
-    return ingest.ingest_members(i.raw("card_members"), storage_path(spark, "typed", "members"))
+    return ingest.ingest_members(i.raw("card_members"), dataset_path(spark, data_dir, "typed", "members"))
 
 
 def ingest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed card table (household size parsed leniently), written and read back; logs repeated card numbers."""
     i = Inputs(spark, data_dir)
-    return ingest.ingest_cards(i.raw("ration_cards"), storage_path(spark, "typed", "cards"))
+    return ingest.ingest_cards(i.raw("ration_cards"), dataset_path(spark, data_dir, "typed", "cards"))
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def _forecast(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     household = level in ("card", "card_commodity")
     run = forecast_level(i.lines, level, i.members if household else None, i.cards if household else None,
-                         store_path=storage_path(spark, "forecast_runs"))
+                         store_path=dataset_path(spark, data_dir, "forecast_runs"))
     return run.forecast
 
 
@@ -321,7 +321,7 @@ def forecast_card_commodity_level(spark: SparkSession, data_dir: str) -> DataFra
 def save_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved run written to the store by level and run id, and read back."""
     saved = Inputs(spark, data_dir).saved
-    return forecast_store.write_runs(saved, storage_path(spark, "saved_forecast_runs"))
+    return forecast_store.write_runs(saved, dataset_path(spark, data_dir, "saved_forecast_runs"))
 
 
 def latest_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,8 +466,11 @@ def save_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     i = Inputs(spark, data_dir)
     master = _master(i).persist()
-    return report_store.write_views(build_views(master, i.lines), storage_path(spark, "report_views"),
-                                    forecast_store.new_run_id())
+    try:
+        return report_store.write_views(build_views(master, i.lines), dataset_path(spark, data_dir, "report_views"),
+                                        forecast_store.new_run_id())
+    finally:
+        master.unpersist()
 
 
 def forecast_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,7 +480,7 @@ def forecast_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from demandcast.plans.report_run import run_report
 
-    return run_report(spark, Inputs(spark, data_dir), storage_path(spark, "report_views"))
+    return run_report(spark, Inputs(spark, data_dir), dataset_path(spark, data_dir, "report_views"))
 
 
 # ---------------------------------------------------------------- analyses

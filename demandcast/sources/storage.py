@@ -6,6 +6,7 @@ machine-local temporary folder would vanish with an executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -31,6 +32,14 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "demandcast", *parts)
 
 
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path below ``<shared>/demandcast/<data folder key>``: tables derived from one data folder never mix
+    with those of another."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    name = os.path.basename(os.path.abspath(data_dir).rstrip("/")) or "data"
+    return storage_path(spark, f"{name}-{key}", *parts)
+
+
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for intermediate tables of one job run."""
     return storage_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
