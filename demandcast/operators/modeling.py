@@ -123,10 +123,8 @@ class FittedModel:
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds ``output``, the model's raw prediction."""
-        scored = self.pipeline.transform(rows)
-        return scored.withColumnRenamed("prediction", "_raw").withColumn(output, F.col("_raw")).drop(
-            "_raw", "features"
-        )
+        scored = self.pipeline.transform(rows).drop("features")
+        return scored if output == "prediction" else scored.withColumnRenamed("prediction", output)
 
     def importances(self) -> list[tuple[str, float]]:
         """(feature, importance) of a tree model; empty for ridge."""
