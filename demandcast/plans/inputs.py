@@ -16,9 +16,10 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    fmt: str = "parquet"
 
     def raw(self, table: str) -> DataFrame:
-        return load(self.spark, self.data_dir, table)
+        return load(self.spark, self.data_dir, table, self.fmt)
 
     @property
     def lines(self) -> DataFrame:

@@ -99,10 +99,10 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     return bind_by_name(df, table)
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return os.path.join(data_dir, f"{table}.parquet")
+def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{table}.{fmt}")
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Raw input ``table`` of a data folder holding one ``<table>.parquet`` per input."""
-    return read_raw(spark, table_path(data_dir, table), table)
+def load(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Raw input ``table`` of a data folder holding one ``<table>.parquet`` (or ``<table>.csv``) per input."""
+    return read_raw(spark, table_path(data_dir, table, fmt), table)
