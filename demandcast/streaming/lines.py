@@ -20,8 +20,10 @@ from demandcast.sources.tables import bind_by_name, struct_type
 
 log = logging.getLogger("demandcast.streaming")
 
-# Number of card hash buckets per month in the stored line and totals tables.
-DEFAULT_BUCKETS = 16
+# Number of card hash buckets per month in the stored line and monthly tables.  A late batch rewrites about
+# 1/buckets of each month it touches; raise it for large histories (each batch also commits months x buckets
+# partition folders, which dominates for small batches).
+DEFAULT_BUCKETS = 4
 # Tasks that share the writing of one (month, bucket) folder of a micro-batch.
 WRITE_SPREAD = 4
 # Columns of the typed line table kept by the stream.

@@ -60,10 +60,11 @@ def test_replayed_batch_is_counted_once(spark, sf0001, tmp_path):
     first, second = raw.randomSplit([0.5, 0.5], seed=3)
     for batch_id, batch in [(0, first), (1, second), (1, second)]:
         b = lines.write_batch(batch, batch_id)
-        pairs = [tuple(r) for r in lines.typed(b).select("month", "bucket").distinct().collect()]
+        typed = lines.typed(b).persist()
+        totals.refresh(spark, typed, batch_id)
+        history.refresh(spark, typed, batch_id)
+        typed.unpersist()
         b.unpersist()
-        totals.refresh(spark, pairs)
-        history.refresh(spark, pairs)
     typed = typed_transactions(raw)
     assert _same(totals.read(spark), monthly_totals(typed, ["card_no"]))
     assert _same(history.read(spark), monthly_history(typed))
