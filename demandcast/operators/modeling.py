@@ -71,7 +71,7 @@ def scoring_rows(features: DataFrame, feature_cols: Sequence[str], label_offset:
                  bounds: DataFrame | None = None) -> DataFrame:
     """Each entity's feature row at the last panel month, NULL features as 0, labelled ``label_offset`` months on.
 
-    With the default offset this is the original tool's horizon: the scored row's lags end one month before the
+    With the default offset this is the default horizon: the scored row's lags end one month before the
     last month and its calendar is the last month's, so the value describes the last observed month while
     carrying the next month's label.  A panel extended by one month is scored with offset 0 instead.
 

@@ -314,7 +314,7 @@ def rollup_forecast(forecast: DataFrame, lines: DataFrame, source: Sequence[str]
     """Move a forecast to another level, summing ``predicted_qty_kg`` and counting entities.
 
     ``mapping='all'`` credits each source entity's whole forecast to every target it ever used (totals may
-    grow, as the source does; unmapped entities drop out).  ``mapping='latest'`` sends each card to its latest
+    grow; unmapped entities drop out).  ``mapping='latest'`` sends each card to its latest
     shop or UNKNOWN, conserving the total.  The same level returns the forecast's sums per key.
     """
     source, target = list(source), list(target)

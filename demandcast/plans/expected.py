@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL states exactly.
+"""Expected-result SQL of the jobs whose result plain SQL can state exactly.
 
 Each ``sql/<job>.sql`` file is DuckDB SQL over the raw tables, registered as views under their table names
 (``ration_txn``, ``ration_cards``, ``card_members``, ``saved_forecasts``, ``code_labels``).  The test suite runs
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text, for every SQL file shipped with the package."""
     folder = resources.files("demandcast.plans") / "sql"
     out = {}

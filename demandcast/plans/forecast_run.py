@@ -48,8 +48,8 @@ class ForecastRun:
         return importance_table(self.model)
 
 
-# Forecast horizons: score the last observed month's row and label it next month (the original tool's
-# behaviour), or extend the panel by one month and score that row, whose lags end at the last observed month.
+# Forecast horizons: score the last observed month's row and label it next month (the default), or extend
+# the panel by one month and score that row, whose lags end at the last observed month.
 HORIZONS = ("last_row", "next")
 
 

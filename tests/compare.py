@@ -1,4 +1,4 @@
-"""Result comparison of Spark jobs with DuckDB reference SQL over the same Parquet tables."""
+"""Result comparison of Spark jobs with DuckDB expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,14 +1,14 @@
-"""Every job with reference SQL equals that SQL's result on the same tables (sf0.01 and the dirty tables)."""
+"""Every job with expected-result SQL equals that SQL's result on the same tables (sf0.01 and the dirty tables)."""
 
 import os
 
 import pytest
 
 from demandcast.plans import jobs
-from demandcast.plans.oracle import oracle_queries
+from demandcast.plans.expected import expected_sql
 from tests.compare import compare, duck
 
-NAMES = sorted(oracle_queries())
+NAMES = sorted(expected_sql())
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def connections():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, connections, name, folder):
+def test_job_matches_expected_sql(spark, connections, name, folder):
     data_dir, con = connections[folder]
-    problems = compare(getattr(jobs, name)(spark, data_dir), con, oracle_queries()[name])
+    problems = compare(getattr(jobs, name)(spark, data_dir), con, expected_sql()[name])
     assert not problems, problems
