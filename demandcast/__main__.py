@@ -16,7 +16,6 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName(f"demandcast-{args.command}").getOrCreate()
+    from demandcast.session import get_session
+
+    spark = get_session(f"demandcast-{args.command}")
     from demandcast.plans.inputs import Inputs
 
     inputs = Inputs(spark, args.data_dir, args.format)
