@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,19 +56,20 @@ def segment_monthly_stats(lines: DataFrame, cards: DataFrame, segment: str = "A"
                           check: bool = True) -> DataFrame:
     """Mean, exact median and sample deviation of per-card monthly totals of one card type, and its cards.
 
-    Monthly totals group by ``ALLOTMENT_MONTH`` as stored.  The median is exact (``median`` interpolates
-    between the two middle values); its aggregation buffer holds distinct values with their counts, which stays
-    small for kilogram totals.  With ``check`` an empty segment raises.
+    Monthly totals group by ``ALLOTMENT_MONTH`` as stored.  The median is exact (the midpoint of the two middle
+    values when their number is even) and computed without gathering the values in one task
+    (:func:`exact_median`).  With ``check`` an empty segment raises.
     """
     sums = segment_card_months(lines, cards, [segment])
     if check and sums.isEmpty():
         raise EmptySegment(f"no collection line has card type {segment!r}")
-    return sums.agg(
+    stats = sums.agg(
         F.avg("monthly_qty").alias("mean_monthly_qty"),
-        F.median("monthly_qty").cast("double").alias("median_monthly_qty"),
         F.stddev_samp("monthly_qty").alias("std_monthly_qty"),
         F.count_distinct("card_no").alias("num_cards"),
     )
+    med = F.broadcast(exact_median(sums, "monthly_qty").select(F.col("median").alias("median_monthly_qty")))
+    return stats.crossJoin(med).select("mean_monthly_qty", "median_monthly_qty", "std_monthly_qty", "num_cards")
 
 
 def new_cards(cards: DataFrame, lines: DataFrame) -> DataFrame:
@@ -245,3 +247,56 @@ def shop_switching(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_cards"),
         F.count_if(F.col("_shops") >= 2).alias("multi_shop_cards"),
     )
+
+
+# Number of value buckets of the distributed exact median; the final ordered scan covers about 2/MEDIAN_BUCKETS
+# of the distinct values.
+MEDIAN_BUCKETS = 1000
+
+
+def exact_median(df: DataFrame, column: str, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """One row, ``median``: the exact median of a column (midpoint of the two middle values when even).
+
+    The median is evaluated at once (a scalar) over a persisted table of value counts, which is then released.
+
+    No task sees all values: values are counted per distinct value, split into ``buckets`` ranges by a quantile
+    sketch of the distinct values, and counted per range (at most ``buckets`` + 1 rows, whose running totals give
+    each range's first rank).  Only the one or two ranges holding the middle ranks are then ordered, partitioned
+    by range.  A value repeated on a third of all rows is one row of the value counts.
+    """
+    spark = df.sparkSession
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_v"))
+    counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        median = _median_from_counts(counts, buckets)
+    finally:
+        counts.unpersist()
+    return spark.createDataFrame([(median,)], "median double")
+
+
+def _median_from_counts(counts: DataFrame, buckets: int) -> float | None:
+    """The median from a (value ``_v``, count ``_c``) table; see :func:`exact_median`."""
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = F.broadcast(counts.agg(F.percentile_approx("_v", probs, 10 * buckets).alias("_edges")))
+    ranged = counts.crossJoin(edges).select(
+        "_v", "_c", F.size(F.filter("_edges", lambda e: e < F.col("_v"))).alias("_r"))
+    per_range = ranged.groupBy("_r").agg(F.sum("_c").alias("_rc"))
+    # At most buckets + 1 rows: an unpartitioned running total is bounded.
+    starts = per_range.withColumn(
+        "_start", F.coalesce(F.sum("_rc").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)))
+    total = per_range.agg(F.sum("_rc").alias("_n"))
+    ranks = total.select(F.floor((F.col("_n") - 1) / 2).alias("_lo"), F.floor(F.col("_n") / 2).alias("_hi"))
+    wanted = starts.crossJoin(ranks).where(
+        ((F.col("_start") <= F.col("_lo")) & (F.col("_lo") < F.col("_start") + F.col("_rc")))
+        | ((F.col("_start") <= F.col("_hi")) & (F.col("_hi") < F.col("_start") + F.col("_rc"))))
+    inside = ranged.join(F.broadcast(wanted.select("_r", "_start", "_lo", "_hi")), "_r")
+    w = Window.partitionBy("_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ends = inside.withColumn("_end", F.col("_start") + F.sum("_c").over(w))
+    # A value covers ranks [_end - _c, _end).
+    def covers(rank: str):
+        return (F.col("_end") - F.col("_c") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
+
+    picked = ends.agg(F.max(F.when(covers("_lo"), F.col("_v"))).alias("_a"),
+                      F.max(F.when(covers("_hi"), F.col("_v"))).alias("_b"))
+    return picked.select(((F.col("_a") + F.col("_b")) / 2).alias("median")).first()["median"]

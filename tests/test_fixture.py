@@ -189,3 +189,20 @@ def test_optional_unique_card_check(spark, inputs):
     twice = typed_cards(fx.raw_cards(spark, fx.CARDS + [("001", "S", "4")]))
     with pytest.raises(DuplicateCards):
         report.forecast_master(fx.forecast(spark), twice, lines, unique_cards=True)
+
+
+@pytest.mark.parametrize("values", [
+    [5.0], [1.0, 2.0], [3.0, 1.0, 2.0], [7.0] * 9 + [1.0, 100.0], [float(i) for i in range(1, 2001)],
+    [float(i % 37) for i in range(5000)], [2.5, None, 2.5, 9.0],
+])
+def test_exact_median_matches_numpy(spark, values):
+    import numpy as np
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = analysis.exact_median(df, "x", buckets=20).first()["median"]
+    assert got == pytest.approx(float(np.median([v for v in values if v is not None])))
+
+
+def test_exact_median_of_nothing_is_null(spark):
+    df = spark.createDataFrame([(None,)], "x double")
+    assert analysis.exact_median(df, "x").first()["median"] is None
