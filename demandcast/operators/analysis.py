@@ -276,10 +276,15 @@ def exact_median(df: DataFrame, column: str, buckets: int = MEDIAN_BUCKETS) -> D
 
 def _median_from_counts(counts: DataFrame, buckets: int) -> float | None:
     """The median from a (value ``_v``, count ``_c``) table; see :func:`exact_median`."""
+    from pyspark.ml.feature import Bucketizer
+
     probs = [i / buckets for i in range(1, buckets)]
-    edges = F.broadcast(counts.agg(F.percentile_approx("_v", probs, 10 * buckets).alias("_edges")))
-    ranged = counts.crossJoin(edges).select(
-        "_v", "_c", F.size(F.filter("_edges", lambda e: e < F.col("_v"))).alias("_r"))
+    edges = counts.agg(F.percentile_approx("_v", probs, 10 * buckets).alias("_edges")).first()["_edges"]
+    if edges is None:
+        return None
+    # At most buckets - 1 sketch edges reach the driver; values find their range by binary search in the JVM.
+    splits = [float("-inf")] + sorted(set(edges)) + [float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_v", outputCol="_r", handleInvalid="keep").transform(counts)
     per_range = ranged.groupBy("_r").agg(F.sum("_c").alias("_rc"))
     # At most buckets + 1 rows: an unpartitioned running total is bounded.
     starts = per_range.withColumn(
