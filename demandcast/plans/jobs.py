@@ -221,7 +221,8 @@ def baseline_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the last-value and rolling-mean baselines at card level."""
     i = Inputs(spark, data_dir)
-    _, test = split_rows(_card_features(i), CARD_FEATURES)
+    # Materialised once: the emptiness checks, the holdout month and the metrics all read the same table.
+    _, test = split_rows(materialise(_card_features(i)), CARD_FEATURES)
     return modeling.baseline_metrics(test)
 
 
@@ -654,7 +655,7 @@ def level_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         household = level in ("card", "card_commodity")
         feats, cols = level_features(i.lines, level, i.members if household else None,
                                      i.cards if household else None)
-        _, test = split_rows(feats, cols)
+        _, test = split_rows(materialise(feats), cols)
         rows = modeling.baseline_metrics(test).select(F.lit(level).alias("level"), "method", "MAE", "RMSE",
                                                       "MAPE", "R2")
         out = rows if out is None else out.unionByName(rows)
