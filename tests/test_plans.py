@@ -1,6 +1,5 @@
 """Plan shape: no Python in the hot path, pruned scans, one exchange for all window features."""
 
-import os
 import re
 
 import pytest

@@ -1,6 +1,5 @@
 """The whole report job and the level baseline comparison."""
 
-import os
 
 from demandcast.plans import jobs
 from tests.compare import rows_of, same_value
