@@ -177,12 +177,14 @@ def _card_features(i: Inputs) -> DataFrame:
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card-level feature rows with every feature present; fails when none qualify."""
     rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
-    return modeling.require_rows(rows).select("card_no", MONTH, "total_qty")
+    # Materialised once, so the emptiness check and the result do not each re-run the feature plan.
+    return modeling.require_rows(materialise(rows.select("card_no", MONTH, "total_qty")))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows split by time: the latest month is the holdout."""
-    rows = modeling.require_rows(modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES))
+    rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
+    rows = modeling.require_rows(materialise(rows.select("card_no", MONTH, "total_qty")))
     return modeling.temporal_split(rows).select("card_no", MONTH, "total_qty", "split")
 
 
