@@ -206,3 +206,16 @@ def test_exact_median_matches_numpy(spark, values):
 def test_exact_median_of_nothing_is_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert analysis.exact_median(df, "x").first()["median"] is None
+
+
+def test_pivot_and_top_shops_with_remainder(spark, inputs):
+    lines, cards, _ = inputs
+    master = report.forecast_master(fx.forecast(spark), cards, lines)
+    pivot = {r["home_fps"]: r.asDict() for r in report.shop_type_pivot(master).collect()}
+    # No forecast row has type S, yet the column exists and is zero everywhere.
+    assert all(r["S"] == 0.0 for r in pivot.values())
+    assert pivot["TOTAL"]["FPS_Total"] == 50 and pivot["20"]["A"] == 30 and pivot["UNKNOWN"]["PH"] == 5
+    top = report.top_shops_with_remainder(report.shop_breakdown(master), k=2).orderBy("rank").collect()
+    assert [(r["rank"], r["home_fps"], r["total_qty_kg"]) for r in top] == [(1, "20", 30.0), (2, "10", 10.0),
+                                                                           (3, None, 10.0)]
+    assert top[2]["num_cards"] == 2 and top[2]["avg_per_card"] is None
