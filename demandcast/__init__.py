@@ -10,6 +10,9 @@ Sub-packages:
 * ``operators`` - panel construction, features, audits, reports, analyses and model fitting.
 * ``plans``     - whole jobs over a data folder: ``(spark, data_dir) -> DataFrame``.
 * ``streaming`` - Structured Streaming ingestion and incrementally maintained monthly tables.
+* ``session``   - a SparkSession with the settings the jobs are planned for.
+
+``python -m demandcast`` runs a forecast, the report or segment statistics from the command line.
 """
 
 __version__ = "0.1.0"
