@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandcast.llm import packing
+from demandcast.llm import licenses, packing, token_files
 
 
 def _tokenizer(name: str) -> str:
@@ -20,3 +21,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in 1024-token training sequences."""
     return packing.pack(table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def token_files_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token files written for all documents, and what each document is when read back from them."""
+    return token_files.token_file_digest(table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, as comma-joined text."""
+    found = licenses.scan_licenses(table(spark, data_dir, "documents"))
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    columns = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    return found.withColumns(joined).select(*columns)
