@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import licenses, packing, token_files
+from demandcast.llm import decontamination, licenses, line_runs, near_duplicates, packing, token_files, toxicity
 
 
 def _tokenizer(name: str) -> str:
@@ -34,3 +34,27 @@ def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
     columns = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     return found.withColumns(joined).select(*columns)
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; ``held_out`` marks the other fifth."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    examples = toxicity.learn(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(docs, examples).select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents after later copies of repeated line runs have been cut."""
+    return line_runs.without_repeated_runs(table(spark, data_dir, "documents")).select("doc_id", "text", "n_chars")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat which benchmark items."""
+    return decontamination.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, by shingles of four words."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=4)
