@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import decontamination, licenses, line_runs, near_duplicates, packing, token_files, toxicity
+from demandcast.llm import decontamination, licenses, line_runs, near_duplicates, packing, repeats, token_files, toxicity
 
 
 def _tokenizer(name: str) -> str:
@@ -58,3 +58,9 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, by shingles of four words."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=4)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that repeat are cut, as a hash."""
+    found = repeats.without_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
