@@ -17,8 +17,6 @@ OTHER_CARD_TYPE_CODE = 1
 # Card types that get their own column in the shop x type pivot, in display order.
 REPORT_CARD_TYPES = ("A", "PH", "S")
 
-# Commodity codes of the collection lines: 41 rice, 43 wheat, 45 sugar or other.
-COMMODITY_NAMES = {41: "Rice", 43: "Wheat", 45: "Sugar/Other"}
 
 # Type given to a forecast whose card has no type, and shop given to a card with no known shop.
 DEFAULT_CARD_TYPE = "PH"

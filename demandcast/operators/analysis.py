@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import regression_metrics
 from demandcast.functions.parsing import month_index, year_month_label
-from demandcast.operators.panel import MONTH, month_bounds
+from demandcast.operators.panel import MONTH
 from demandcast.operators.report import card_type_map
 
 QTY = "total_qty"
@@ -225,27 +225,24 @@ def next_month_baselines(panel: DataFrame, keys: Sequence[str] = ("card_no",),
     )
 
 
-def month_range(lines: DataFrame) -> DataFrame:
-    """One row with the first and last month of the panel range."""
-    return month_bounds(lines)
-
-
 def shop_switching(lines: DataFrame) -> DataFrame:
-    """Per allotment month: cards collecting at a shop, and those collecting at two or more shops that month.
+    """Per allotment month: cards that collected, and those whose shop differs from their previous month's.
 
-    Cards may collect away from their home shop; the share that does so each month tells how far stock plans
-    built on a single shop per card can drift.  Distinct shops are counted per (month, card) first, which the
-    planner spreads by (month, card, shop), so a busy card or month is not a hot spot.
+    Stock plans rest on each card's latest shop; the share that moves on tells how far they can drift.  A card's
+    shop in a month is that of its line with the greatest visit number; ``12345.0`` is the shop ``12345``.  The
+    previous month is the last one in which the card collected, however long ago.
     """
-    per_card = (
+    shop = F.regexp_replace("home_fps", r"\.0$", "")
+    per_month = (
         lines.where(F.col("card_no").isNotNull() & F.col("home_fps").isNotNull()
                     & F.col("ALLOTMENT_MONTH").isNotNull())
-        .groupBy(year_month_label("ALLOTMENT_MONTH").alias("allotment_yearmonth"), "card_no")
-        .agg(F.count_distinct("home_fps").alias("_shops"))
+        .groupBy("card_no", year_month_label("ALLOTMENT_MONTH").alias("allotment_yearmonth"))
+        .agg(F.max(F.struct("TXN_NO", shop.alias("shop"))).getField("shop").alias("shop"))
     )
-    return per_card.groupBy("allotment_yearmonth").agg(
+    before = F.lag("shop").over(Window.partitionBy("card_no").orderBy("allotment_yearmonth"))
+    return per_month.withColumn("before", before).groupBy("allotment_yearmonth").agg(
         F.count(F.lit(1)).alias("num_cards"),
-        F.count_if(F.col("_shops") >= 2).alias("multi_shop_cards"),
+        F.count_if(F.col("shop") != F.col("before")).alias("moved_cards"),
     )
 
 

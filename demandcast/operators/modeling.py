@@ -134,18 +134,22 @@ class FittedModel:
         return [(f, float(v)) for f, v in zip(self.feature_cols, vec)]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an iterative learner at least one partition per core: a small training table coalesced into one or
-    two partitions would otherwise run every pass of every tree on one core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+# Partitions of the training rows of tree models.  Trees sample rows and split candidates per partition, so the
+# same rows have to lie in the same partitions on every cluster to give the same model.
+TREE_PARTITIONS = 64
+
+
+def arranged(rows: DataFrame) -> DataFrame:
+    """Training rows dealt by their values to ``TREE_PARTITIONS`` partitions and sorted there: wherever and however
+    they were stored before, a tree model meets them in the same order."""
+    return rows.repartition(TREE_PARTITIONS, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def fit_trees(train: DataFrame, feature_cols: Sequence[str], model_type: str = "gradient_boosting",
               label: str = QTY, **overrides) -> FittedModel:
     """Fit a tree ensemble on a persisted copy of the training rows."""
     est = estimator(model_type, feature_cols, label, **overrides)
-    data = spread(train.select(*feature_cols, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = arranged(train.select(*feature_cols, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=[assembler(feature_cols), est]).fit(data)
     finally:

@@ -1,9 +1,9 @@
 """A whole forecasting run at one level: panel, features, holdout fit, metrics, next-month forecast, store.
 
 Levels and their entity keys: card, fps (shop), commodity, fps_commodity and card_commodity.  Card levels add
-the eight household features.  The feature table is written once to the shared folder, so the split, the fit and
-the scoring read a materialised table rather than replaying the panel and window plan, and a lost executor
-costs one partition of that table, not the whole lineage.
+the eight household features.  The feature table is written once to the shared folder, partitioned by month, so the
+split, the fit and the scoring read only the months and columns they need, and a lost executor costs no more than
+reading again.  A run that is stored removes the table when it ends.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.features import feature_columns, feature_table, household_profile
+from demandcast.operators.features import QTY, feature_columns, feature_table, household_profile
 from demandcast.operators.modeling import (
     FittedModel,
     baseline_metrics,
@@ -28,7 +28,8 @@ from demandcast.operators.modeling import (
     training_rows,
 )
 from demandcast.operators.panel import dense_panel
-from demandcast.sources.forecast_store import LEVEL_KEYS, save_forecast
+from demandcast.sources.forecast_store import LEVEL_KEYS, save_forecast, save_run_details
+from demandcast.sources.storage import ScratchTable, exists
 from demandcast.functions.metrics import clip_at_zero
 
 log = logging.getLogger("demandcast.forecast")
@@ -71,9 +72,26 @@ def level_features(lines: DataFrame, level: str, members: DataFrame | None = Non
     return feats, feature_columns(keys, household)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder (survives executor loss, cuts lineage)."""
-    return df.checkpoint(eager=True)
+def on_disk(features: DataFrame) -> ScratchTable:
+    """A feature table written once for all steps that read it."""
+    return ScratchTable(features, "features", partition_by="month")
+
+
+def fitted_model(train: DataFrame, feature_cols: list[str], model_type: str, store: str) -> FittedModel:
+    """The model of these training rows: the one kept under ``store``, or else a new one, which is then kept.
+
+    Stored models go by the number and a checksum of their training rows, so other rows never get an old model.
+    """
+    spark = train.sparkSession
+    checksum = F.sum(F.xxhash64(*feature_cols, QTY).cast("decimal(38,0)"))
+    rows, total = train.agg(F.count(F.lit(1)), checksum).first()
+    path = f"{store}/{model_type}-{rows}-{total}"
+    if exists(spark, f"{path}/complete"):
+        return FittedModel(model_type, list(feature_cols), PipelineModel.load(f"{path}/model"), QTY)
+    model = fit_model(train, feature_cols, model_type)
+    model.pipeline.write().overwrite().save(f"{path}/model")
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
+    return model
 
 
 def split_rows(features: DataFrame, feature_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -93,20 +111,23 @@ def forecast_level(lines: DataFrame, level: str = "card", members: DataFrame | N
 
     Each entity gets one forecast row: when repeated card rows give a card several feature rows, their clipped
     predictions are averaged.  With ``store_path`` the forecast is saved as a new run of the level and the
-    returned forecast is that run as read back.  Metrics and the top importances are logged.
+    returned forecast is that run as read back; its metrics, importances and model are kept with it.
     """
     f = Forecaster(lines, level, members, cards, horizon=horizon)
-    metrics = f.train(model_type, **model_params).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = f.train(model_type, **model_params)
     m = metrics.first()
+    metrics = lines.sparkSession.createDataFrame([m], metrics.schema)
     log.info("%s level %s holdout: MAE %.4f RMSE %.4f MAPE %s R2 %.4f", level, model_type, m["MAE"], m["RMSE"],
              m["MAPE"], m["R2"])
     if model_type != "linear":
-        top = sorted(f.model.importances(), key=lambda fv: -fv[1])[:10]
-        log.info("top importances: %s", top)
+        log.info("importances: %s", sorted(f.model.importances(), key=lambda fv: -fv[1]))
     run = ForecastRun(level, f.keys, f.feature_cols, f.model, metrics, f.predict_next_month())
     if store_path is not None:
         run.run_id, stored = save_forecast(run.forecast, level, store_path)
         run.forecast = stored.select(*f.keys, "predicted_qty_kg", "prediction_month")
+        importances = None if model_type == "linear" else run.importances()
+        save_run_details(store_path, level, run.run_id, metrics, importances, f.model.pipeline)
+        f.close()
         log.info("stored %s forecast as run %d", level, run.run_id)
     return run
 
@@ -115,8 +136,7 @@ def compare_models(lines: DataFrame, members: DataFrame, cards: DataFrame,
                    model_types=("gradient_boosting", "random_forest", "linear")) -> DataFrame:
     """Holdout metrics of each learner and both naive baselines at card level, one row per model."""
     feats, cols = level_features(lines, "card", members, cards)
-    feats = materialise(feats)
-    train, test = split_rows(feats, cols)
+    train, test = split_rows(on_disk(feats).rows, cols)
     out = baseline_metrics(test).withColumnRenamed("method", "model")
     for mt in model_types:
         model = fit_model(train, cols, mt)
@@ -146,6 +166,7 @@ class Forecaster:
         self.keys = LEVEL_KEYS[level]
         self._lines, self._members, self._cards = lines, members, cards
         self.features: DataFrame | None = None
+        self._table: ScratchTable | None = None
         self.feature_cols: list[str] = []
         self.model: FittedModel | None = None
 
@@ -153,9 +174,16 @@ class Forecaster:
         """Builds and materialises the level's feature table."""
         feats, self.feature_cols = level_features(self._lines, self.level, self._members, self._cards,
                                                   horizon=self.horizon)
-        self.features = materialise(feats)
+        self._table = on_disk(feats)
+        self.features = self._table.rows
         return self.features
 
+    def close(self) -> None:
+        """Remove the feature table; forecasts that were not stored or collected yet can't be read afterwards."""
+        if self._table:
+            self._table.remove()
+        self.features = self._table = None
+
     def _observed(self) -> DataFrame:
         """Feature rows of observed months (the appended forecast month is excluded)."""
         if self.horizon == "last_row":

@@ -1,7 +1,7 @@
 """Jobs over a data folder holding the raw inputs as ``<table>.parquet``.
 
 Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame (jobs that write first materialise what they
-write and return it as read back).  Jobs that store results write below the session's shared checkpoint folder
+write and return it as read back).  Jobs that store results write below the session's storage folder
 (see :mod:`demandcast.sources.storage`).
 """
 
@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import encode_card_type as encode_type
-from demandcast.operators import analysis, approx, audits, features, modeling, panel, report
+from demandcast.operators import analysis, approx, audits, features, modeling, panel, planning, report
 from demandcast.operators.features import CARD_FEATURES, MONTH
 from demandcast.operators.features import household_profile as build_household_profile
-from demandcast.plans.forecast_run import compare_models, forecast_level, level_features, materialise, split_rows
+from demandcast.plans.forecast_run import compare_models, fitted_model, forecast_level, level_features, on_disk, split_rows
 from demandcast.plans.inputs import Inputs
 from demandcast.sources import forecast_store, ingest, report_store
-from demandcast.sources.storage import dataset_path
+from demandcast.sources.storage import dataset_path, new_scratch_path
 
 log = logging.getLogger("demandcast.jobs")
 
@@ -178,13 +178,13 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card-level feature rows with every feature present; fails when none qualify."""
     rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
     # Materialised once, so the emptiness check and the result do not each re-run the feature plan.
-    return modeling.require_rows(materialise(rows.select("card_no", MONTH, "total_qty")))
+    return modeling.require_rows(on_disk(rows.select("card_no", MONTH, "total_qty")).rows)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows split by time: the latest month is the holdout."""
     rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
-    rows = modeling.require_rows(materialise(rows.select("card_no", MONTH, "total_qty")))
+    rows = modeling.require_rows(on_disk(rows.select("card_no", MONTH, "total_qty")).rows)
     return modeling.temporal_split(rows).select("card_no", MONTH, "total_qty", "split")
 
 
@@ -224,25 +224,25 @@ def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the last-value and rolling-mean baselines at card level."""
     i = Inputs(spark, data_dir)
     # Materialised once: the emptiness checks, the holdout month and the metrics all read the same table.
-    _, test = split_rows(materialise(_card_features(i)), CARD_FEATURES)
+    _, test = split_rows(on_disk(_card_features(i)).rows, CARD_FEATURES)
     return modeling.baseline_metrics(test)
 
 
 def _card_split(i: Inputs):
-    feats = materialise(_card_features(i))
+    feats = on_disk(_card_features(i)).rows
     return split_rows(feats, CARD_FEATURES)
 
 
 def _train_metrics(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
     train, test = _card_split(Inputs(spark, data_dir))
-    model = modeling.fit_model(train, CARD_FEATURES, model_type)
+    model = fitted_model(train, CARD_FEATURES, model_type, dataset_path(spark, data_dir, "models"))
     counts = train.agg(F.count(F.lit(1)).alias("num_train")).crossJoin(
         test.agg(F.count(F.lit(1)).alias("num_test")))
     return modeling.holdout_metrics(model, test).crossJoin(counts)
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees fitted on card-level training months; holdout accuracy and row counts."""
+    """Boosted trees fitted on card-level training months and kept; holdout accuracy and row counts."""
     return _train_metrics(spark, data_dir, "gradient_boosting")
 
 
@@ -261,7 +261,7 @@ def train_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card forecasts of the fitted ridge model, clipped at zero."""
     i = Inputs(spark, data_dir)
-    feats = materialise(_card_features(i))
+    feats = on_disk(_card_features(i)).rows
     train, _ = split_rows(feats, CARD_FEATURES)
     model = modeling.fit_ridge(train, CARD_FEATURES)
     scored = model.predict(modeling.scoring_rows(feats, CARD_FEATURES, bounds=panel.month_bounds(i.lines)))
@@ -270,9 +270,9 @@ def predict_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking of the 25 card-level features in the fitted boosted model."""
+    """Ranking of the 25 card-level features in the boosted model, fitted only if none is kept for this data."""
     train, _ = _card_split(Inputs(spark, data_dir))
-    model = modeling.fit_model(train, CARD_FEATURES, "gradient_boosting")
+    model = fitted_model(train, CARD_FEATURES, "gradient_boosting", dataset_path(spark, data_dir, "models"))
     return modeling.importance_table(model)
 
 
@@ -471,7 +471,7 @@ def save_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     master = _master(i).persist()
     try:
         return report_store.write_views(build_views(master, i.lines), dataset_path(spark, data_dir, "report_views"),
-                                        forecast_store.new_run_id())
+                                        report_store.unused_report_id(spark, dataset_path(spark, data_dir, "report_views")))
     finally:
         master.unpersist()
 
@@ -479,7 +479,7 @@ def save_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report job: views written under one report id, reconciliation checked strictly.
 
-    Returns the reconciliation rows tagged with the report id.
+    Returns the written views with their rows and whether everything reconciles.
     """
     from demandcast.plans.report_run import run_report
 
@@ -600,19 +600,20 @@ def approx_top_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    from demandcast.sources.storage import new_scratch_path
+def _stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(table that a stream reads, folder of its tables and progress).
 
-    return new_scratch_path(spark, name)
+    The folder belongs to the data folder, so a job that runs again goes on where it stopped.
+    """
+    return f"{data_dir}/ration_txn.parquet", dataset_path(spark, data_dir, "streams", name)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's collection lines into a typed line table and return the table once caught up."""
     from demandcast.streaming.lines import LineTable, ingest_stream
 
-    root = _stream_root(spark, "stream_ingest")
-    query = ingest_stream(spark, data_dir, f"{root}/lines", f"{root}/checkpoint", file_glob="ration_txn.parquet")
-    query.awaitTermination()
+    source, root = _stream(spark, data_dir, "lines")
+    ingest_stream(spark, source, f"{root}/lines", f"{root}/progress").awaitTermination()
     return LineTable(f"{root}/lines").lines(spark)
 
 
@@ -620,8 +621,8 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card x month totals maintained by a restartable stream over the folder's lines."""
     from demandcast.streaming.monthly import monthly_totals_stream
 
-    root = _stream_root(spark, "stream_totals")
-    query, table = monthly_totals_stream(spark, data_dir, root, f"{root}/checkpoint", file_glob="ration_txn.parquet")
+    source, root = _stream(spark, data_dir, "monthly_totals")
+    query, table = monthly_totals_stream(spark, source, root, f"{root}/progress")
     query.awaitTermination()
     return table.read(spark)
 
@@ -630,13 +631,83 @@ def stream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly history maintained by a restartable stream over the folder's lines."""
     from demandcast.streaming.monthly import monthly_history_stream
 
-    root = _stream_root(spark, "stream_history")
-    query, table = monthly_history_stream(spark, data_dir, root, f"{root}/checkpoint",
-                                          file_glob="ration_txn.parquet")
+    source, root = _stream(spark, data_dir, "monthly_history")
+    query, table = monthly_history_stream(spark, source, root, f"{root}/progress")
     query.awaitTermination()
     return table.read(spark)
 
 
+def stream_shop_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected and remaining part of each shop's forecast, kept by a restartable stream over the folder's lines."""
+    from demandcast.streaming.drawdown import drawdown_stream, read_drawdown
+
+    source, root = _stream(spark, data_dir, "shop_drawdown")
+    drawdown_stream(spark, source, Inputs(spark, data_dir).saved, root).awaitTermination()
+    return read_drawdown(spark, root)
+
+
+# ---------------------------------------------------------------- repaired ids and plans
+
+
+def card_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outreach list: cards by months since their last collection and by their share of active months."""
+    return planning.card_churn_risk(Inputs(spark, data_dir).lines)
+
+
+def card_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many collection lines find their card as written, after repair of its spelling, or not at all."""
+    i = Inputs(spark, data_dir)
+    return planning.card_match_repair(i.raw("ration_txn"), i.raw("ration_cards"))
+
+
+def repair_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned collection lines, written next to the quarantined ones; logs what was repaired and left out."""
+    i = Inputs(spark, data_dir)
+    raw = i.raw("ration_txn")
+    seen = Observation()
+    clean, quarantined = planning.repair_lines(raw, i.raw("ration_cards"), seen)
+    paths = [new_scratch_path(spark, name) for name in ("repaired_lines", "quarantined_lines")]
+    clean.write.parquet(paths[0])
+    quarantined.write.parquet(paths[1])
+    clean, quarantined = (spark.read.parquet(path) for path in paths)
+    lines, kept, bad = raw.count(), clean.count(), quarantined.count()
+    log.info("%d lines: %d repaired, %d dropped as repeats, %d quarantined", lines, seen.get["repaired"],
+             lines - kept - bad, bad)
+    return clean
+
+
+def commodity_supply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each commodity each shop needs next month, from the newest card forecasts."""
+    i = Inputs(spark, data_dir)
+    return planning.commodity_supply_plan(forecast_store.latest_run(i.saved, "card"), i.lines)
+
+
+def shop_capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecast of each shop against the most it ever handed out in a month."""
+    i = Inputs(spark, data_dir)
+    return planning.shop_capacity_gap(forecast_store.latest_run(i.saved, "card"), i.lines)
+
+
+def forecast_shop_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card forecasts rolled up to shops next to the shop-level forecast of the same month."""
+    i = Inputs(spark, data_dir)
+    return planning.forecast_shop_rollup_check(i.saved, i.lines)
+
+
+def forecast_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every card, store the run and report on that run by shop and card type."""
+    from demandcast.plans.report_run import run_report
+
+    i = Inputs(spark, data_dir)
+    run = forecast_level(i.lines, "card", i.members, i.cards, store_path=dataset_path(spark, data_dir, "forecast_runs"))
+    run_report(spark, i, dataset_path(spark, data_dir, "report_views"), run=run.forecast)
+    month = F.broadcast(run.forecast.agg(F.max("prediction_month").alias("prediction_month")))
+    master = report.forecast_master(run.forecast, i.cards, i.lines)
+    return master.groupBy("home_fps", "CARD_TYPE").agg(
+        F.sum("predicted_qty_kg").alias("total_qty_kg"), F.count(F.lit(1)).alias("num_cards"),
+    ).crossJoin(month).select("home_fps", "CARD_TYPE", "prediction_month", "total_qty_kg", "num_cards")
+
+
 # ---------------------------------------------------------------- further audits and comparisons
 
 
@@ -657,7 +728,7 @@ def level_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         household = level in ("card", "card_commodity")
         feats, cols = level_features(i.lines, level, i.members if household else None,
                                      i.cards if household else None)
-        _, test = split_rows(materialise(feats), cols)
+        _, test = split_rows(on_disk(feats).rows, cols)
         rows = modeling.baseline_metrics(test).select(F.lit(level).alias("level"), "method", "MAE", "RMSE",
                                                       "MAPE", "R2")
         out = rows if out is None else out.unionByName(rows)
@@ -671,5 +742,5 @@ def household_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, cards collecting at any shop and cards collecting at two or more shops."""
+    """Per month, cards that collected and cards that went to another shop than in their month before."""
     return analysis.shop_switching(Inputs(spark, data_dir).raw("ration_txn"))

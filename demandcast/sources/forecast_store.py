@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.sources.storage import exists
 from demandcast.sources.tables import RAW_SCHEMAS, struct_type
 
 log = logging.getLogger("demandcast.store")
@@ -98,13 +100,10 @@ def write_runs(rows: DataFrame, path: str, verify: bool = True) -> DataFrame:
 
 def stored_run_ids(spark: SparkSession, path: str, level: str) -> set[int]:
     """Run ids already stored for a level (read from the partition folders, no data files scanned)."""
-    try:
-        runs = read_store(spark, path).where(F.col("level") == level).select("run_id").distinct()
-        return {r[0] for r in runs.collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return set()
-        raise
+    if not exists(spark, path):
+        return set()
+    runs = read_store(spark, path).where(F.col("level") == level).select("run_id").distinct()
+    return {r[0] for r in runs.collect()}
 
 
 def unused_run_id(spark: SparkSession, path: str, level: str) -> int:
@@ -128,6 +127,21 @@ def save_forecast(forecast: DataFrame, level: str, path: str, run_id: int | None
     return run_id, run
 
 
+def run_details_path(path: str, level: str, run_id: int) -> str:
+    """Folder next to the store at ``path`` with what a run leaves besides its forecast."""
+    return f"{path}-details/{level}/{run_id}"
+
+
+def save_run_details(path: str, level: str, run_id: int, metrics: DataFrame, importances: DataFrame | None,
+                     model: PipelineModel) -> None:
+    """Keep a run's holdout metrics, feature importances and fitted model for later sessions."""
+    folder = run_details_path(path, level, run_id)
+    metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
+    if importances is not None:
+        importances.write.mode("overwrite").parquet(f"{folder}/importances")
+    model.write().overwrite().save(f"{folder}/model")
+
+
 def latest_run_id(saved: DataFrame, level: str = "card") -> int:
     """Greatest run id of a level; raises :class:`NoForecastRun` when the level has none."""
     run_id = saved.where(F.col("level") == level).agg(F.max("run_id")).first()[0]

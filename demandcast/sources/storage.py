@@ -1,43 +1,45 @@
-"""Where jobs keep what they write: a folder under the cluster's shared checkpoint directory.
+"""Where jobs keep what they write.
 
-The shared folder comes from the session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); a
-machine-local temporary folder would vanish with an executor.
+Tables that later sessions look for lie under ``spark.demandcast.storage``, or else under the folder that
+``spark.checkpoint.dir`` names.  Both have to be reachable from all executors.  Only a local session may have
+neither; it gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+STORAGE_SETTING = "spark.demandcast.storage"
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if the session names none."""
+    """The lasting storage folder of this session; raises if a cluster session names none."""
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get(STORAGE_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder all "
-            "executors can reach"
-        )
-    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {STORAGE_SETTING} or spark.checkpoint.dir to a folder all executors can reach")
+        path = tempfile.mkdtemp(prefix="demandcast-")
         sc.setCheckpointDir(path)
-    return path
+    return path.rstrip("/")
 
 
 def storage_path(spark: SparkSession, *parts: str) -> str:
-    """A path below ``<shared>/demandcast``."""
+    """A path below ``<storage>/demandcast``."""
     return os.path.join(shared_dir(spark), "demandcast", *parts)
 
 
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A path below ``<shared>/demandcast/<data folder key>``: tables derived from one data folder never mix
-    with those of another."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    name = os.path.basename(os.path.abspath(data_dir).rstrip("/")) or "data"
-    return storage_path(spark, f"{name}-{key}", *parts)
+    """A path below ``<storage>/demandcast/<data folder key>``: tables derived from one data folder never mix
+    with those of another, and later sessions find them again."""
+    whole = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(whole.encode("utf-8")).hexdigest()[:12]
+    return storage_path(spark, f"{os.path.basename(whole) or 'data'}-{key}", *parts)
 
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
@@ -45,6 +47,27 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return storage_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so that a lost executor does not replay its plan."""
-    return df.checkpoint(eager=True)
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reaches."""
+    place, files = _file_system(spark, path)
+    return files.exists(place)
+
+
+class ScratchTable:
+    """An intermediate table written once to a folder of its own, which ``remove`` deletes when the job is done."""
+
+    def __init__(self, df: DataFrame, name: str, partition_by: str | None = None):
+        self._spark = df.sparkSession
+        self._path = new_scratch_path(self._spark, name)
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path).select(df.columns)
+
+    def remove(self) -> None:
+        place, files = _file_system(self._spark, self._path)
+        files.delete(place, True)

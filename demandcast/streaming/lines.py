@@ -24,8 +24,8 @@ log = logging.getLogger("demandcast.streaming")
 # 1/buckets of each month it touches; raise it for large histories (each batch also commits months x buckets
 # partition folders, which dominates for small batches).
 DEFAULT_BUCKETS = 4
-# Tasks that share the writing of one (month, bucket) folder of a micro-batch.
-WRITE_SPREAD = 4
+# Most bytes of new files in one micro-batch, so that a long history arrives in batches the cluster can hold.
+BATCH_BYTES = 16 * 2**30
 # Columns of the typed line table kept by the stream.
 STREAM_LINE_COLUMNS = ["TXN_NO", "card_no", "TXNDATETIME2", "home_fps", "card_category", "ALLOTMENT_MONTH",
                        "COMMODITY_CODE", "qty", "allotment_yearmonth"]
@@ -37,13 +37,14 @@ def card_bucket(card: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw collection lines arriving as Parquet files in ``source_dir``, bound by name to the fixed schema."""
-    reader = spark.readStream.schema(struct_type("ration_txn")).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return bind_by_name(reader.parquet(source_dir), "ration_txn")
+def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw collection lines of a table that grows by Parquet files, bound by name to the fixed schema.
+
+    ``source`` is the table's folder or, for a table that is a single file, that file.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(struct_type("ration_txn")).option(*limit)
+    return bind_by_name(reader.parquet(source), "ration_txn")
 
 
 class LineTable:
@@ -67,11 +68,10 @@ class LineTable:
         bad = unparsable_count(raw, "qty").first()[0]
         log.info("batch %d: %d quantities failed to parse", batch_id, bad)
         target = os.path.join(self.path, f"batch_id={batch_id}")
-        # Cluster by (month, bucket) so each folder gets few files; the visit-number salt splits a hot card's
-        # lines over WRITE_SPREAD tasks instead of one.
+        # Cluster by (month, bucket) so each folder gets few files; what is too large for one task, such as a hot
+        # card's lines, is split by size.
         typed = self.typed(raw)
-        salt = F.pmod(F.xxhash64("TXN_NO"), F.lit(WRITE_SPREAD))
-        (typed.repartition("month", "bucket", salt)
+        (typed.hint("rebalance", F.col("month"), F.col("bucket"))
          .write.mode("overwrite").partitionBy("month", "bucket").parquet(target))
         return raw
 
@@ -90,8 +90,8 @@ class LineTable:
         return self.read(spark).select(*STREAM_LINE_COLUMNS)
 
 
-def ingest_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+def ingest_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None,
                   buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
     """Start the ingestion stream; returns the running query (``available_now`` stops it when caught up)."""
     table = LineTable(table_path, buckets)
@@ -99,7 +99,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, table_path: str, checkpo
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id).unpersist()
 
-    writer = line_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(
+    writer = line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
         each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

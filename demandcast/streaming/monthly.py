@@ -125,9 +125,8 @@ class MonthlyHistoryTable:
         ).withColumn("avg_per_card", F.try_divide(F.col("total_qty_kg"), F.col("num_cards")).cast("double"))
 
 
-def maintain_stream(spark: SparkSession, source_dir: str, line_path: str, tables: list, checkpoint: str,
-                    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                    available_now: bool = True):
+def maintain_stream(spark: SparkSession, source: str, line_path: str, tables: list, checkpoint: str,
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start a stream that appends arriving lines and refreshes the given monthly tables per micro-batch."""
     line_table = tables[0].lines if tables else LineTable(line_path)
 
@@ -142,21 +141,21 @@ def maintain_stream(spark: SparkSession, source_dir: str, line_path: str, tables
             raw.unpersist()
         log.info("batch %d refreshed %d tables", batch_id, len(tables))
 
-    writer = line_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(
+    writer = line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
         each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def monthly_totals_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+def monthly_totals_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                           buckets: int = DEFAULT_BUCKETS, **kw):
     lines = LineTable(f"{root}/lines", buckets)
     table = MonthlyTotalsTable(f"{root}/monthly_totals", lines)
-    return maintain_stream(spark, source_dir, lines.path, [table], checkpoint, **kw), table
+    return maintain_stream(spark, source, lines.path, [table], checkpoint, **kw), table
 
 
-def monthly_history_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+def monthly_history_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                            buckets: int = DEFAULT_BUCKETS, **kw):
     lines = LineTable(f"{root}/lines", buckets)
     table = MonthlyHistoryTable(f"{root}/monthly_history", lines)
-    return maintain_stream(spark, source_dir, lines.path, [table], checkpoint, **kw), table
+    return maintain_stream(spark, source, lines.path, [table], checkpoint, **kw), table
