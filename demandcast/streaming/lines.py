@@ -44,7 +44,9 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     """
     limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     reader = spark.readStream.schema(struct_type("ration_txn")).option(*limit)
-    return bind_by_name(reader.parquet(source), "ration_txn")
+    # Spark takes a plain path for a folder; a pattern, here one that only this name matches, may also be a file
+    source = source.rstrip("/")
+    return bind_by_name(reader.parquet(f"{source[:-1]}[{source[-1]}]"), "ration_txn")
 
 
 class LineTable:
