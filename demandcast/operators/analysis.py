@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import regression_metrics
 from demandcast.functions.parsing import month_index, year_month_label
-from demandcast.operators.panel import MONTH
+from demandcast.operators.panel import MONTH, month_bounds
 from demandcast.operators.report import card_type_map
 
 QTY = "total_qty"
@@ -199,6 +199,32 @@ def forecast_vs_actual(saved: DataFrame, panel: DataFrame, level: str = "card",
                                                   "MAPE", "R2")
 
 
+def last_row_baselines(lines: DataFrame) -> DataFrame:
+    """Both naive baselines as the last panel month's row has them: the month before it and the mean of the three
+    months before it.
+
+    Only those months count, so one conditional sum per card replaces the panel.  Cards whose lines all lie
+    elsewhere get 0, as do negative results.
+    """
+    ago = month_index("last_month") - month_index("allotment_yearmonth")
+    rows = lines.where(F.col("card_no").isNotNull()).crossJoin(F.broadcast(month_bounds(lines)))
+    sums = rows.groupBy("card_no").agg(
+        F.sum(F.when(ago == 1, F.col("qty"))).alias("last_value"),
+        F.sum(F.when(ago.between(1, 3), F.col("qty"))).alias("recent"),
+        F.max(F.least(F.lit(3), month_index("last_month") - month_index("first_month"))).alias("months"),
+        F.max("last_month").alias("last_month"),
+    ).withColumn("rolling_mean", F.try_divide("recent", "months"))
+    return sums.select(
+        "card_no",
+        F.inline(F.array(*[
+            F.struct(F.lit(m).alias("method"),
+                     F.greatest(F.coalesce(F.col(m), F.lit(0.0)), F.lit(0.0)).alias("predicted_qty_kg"))
+            for m in ("last_value", "rolling_mean")
+        ])),
+        year_month_label(F.add_months("last_month", 1)).alias("prediction_month"),
+    )
+
+
 def next_month_baselines(panel: DataFrame, keys: Sequence[str] = ("card_no",),
                          bounds: DataFrame | None = None) -> DataFrame:
     """Naive forecasts for the month after the panel, from the last observed months.

@@ -197,21 +197,7 @@ def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both naive baselines scored from each card's row at the last panel month."""
-    i = Inputs(spark, data_dir)
-    p = _card_panel(i)
-    feats = p.select("card_no", MONTH, "total_qty", *features.lag_columns(["card_no"], [1]),
-                     *features.rolling_columns(["card_no"], [3])[:1])
-    rows = modeling.scoring_rows(feats, ["lag_1", "rolling_mean_3m"], bounds=panel.month_bounds(i.lines))
-    return rows.select(
-        "card_no",
-        F.inline(F.array(*[
-            F.struct(F.lit(m).alias("method"),
-                     F.greatest(F.coalesce(F.col(src).cast("double"), F.lit(0.0)), F.lit(0.0))
-                     .alias("predicted_qty_kg"))
-            for m, src in modeling.BASELINE_SOURCE.items()
-        ])),
-        "prediction_month",
-    )
+    return analysis.last_row_baselines(Inputs(spark, data_dir).lines)
 
 
 def baseline_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,7 +527,7 @@ def complete_card_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards whose last active month lies three or more months before the end of the data."""
     i = Inputs(spark, data_dir)
-    return analysis.inactive_cards(_card_panel(i), bounds=panel.month_bounds(i.lines))
+    return analysis.inactive_cards(panel.monthly_totals(i.lines), bounds=panel.month_bounds(i.lines))
 
 
 def card_activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,7 +548,7 @@ def shop_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of saved card runs whose month has since been observed."""
     i = Inputs(spark, data_dir)
-    return analysis.forecast_vs_actual(i.saved, _card_panel(i), month_table=panel.panel_months(i.lines))
+    return analysis.forecast_vs_actual(i.saved, panel.monthly_totals(i.lines), month_table=panel.panel_months(i.lines))
 
 
 def shop_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
