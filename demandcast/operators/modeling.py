@@ -134,15 +134,16 @@ class FittedModel:
         return [(f, float(v)) for f, v in zip(self.feature_cols, vec)]
 
 
-# Partitions of the training rows of tree models.  Trees sample rows and split candidates per partition, so the
-# same rows have to lie in the same partitions on every cluster to give the same model.
-TREE_PARTITIONS = 64
+# Training rows per partition of tree models, beyond eight partitions that there always are.  Trees sample rows and
+# split candidates per partition, so the number of partitions may follow the rows but not the cluster.
+TREE_PARTITION_ROWS = 250_000
 
 
 def arranged(rows: DataFrame) -> DataFrame:
-    """Training rows dealt by their values to ``TREE_PARTITIONS`` partitions and sorted there: wherever and however
-    they were stored before, a tree model meets them in the same order."""
-    return rows.repartition(TREE_PARTITIONS, *rows.columns).sortWithinPartitions(*rows.columns)
+    """Training rows dealt to partitions by their values and sorted there: wherever and however they were stored
+    before, a tree model meets them in the same order."""
+    partitions = 8 + rows.count() // TREE_PARTITION_ROWS
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def fit_trees(train: DataFrame, feature_cols: Sequence[str], model_type: str = "gradient_boosting",
