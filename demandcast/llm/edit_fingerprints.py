@@ -21,8 +21,8 @@ SAMPLES = 128
 #: Steps after which the shared random bits repeat.
 PERIOD = 4096
 
-#: Characters that are walked over together.
-TOGETHER = 24_000_000
+#: Bytes of text that are walked over together.
+TOGETHER = 8_000_000
 
 BAND = 4
 LIKENESS = 0.8
@@ -48,7 +48,7 @@ def _sampled_steps() -> np.ndarray:
 def fingerprints(texts: list[str | None]) -> list[bytes]:
     """The fingerprint of each text, all walked over at once. Null and empty texts have only zero bytes."""
     bits, steps = _shared_bits(), _sampled_steps()
-    codes = [np.frombuffer((t or "").encode("utf-32-le", "replace"), "<u4") for t in texts]
+    codes = [(np.frombuffer((t or "").encode("utf-32-le", "replace"), "<u4") % 255 + 1).astype(np.uint8) for t in texts]
     lengths = np.array([len(c) for c in codes], np.int64)
     order = np.argsort(-lengths, kind="stable")
     # the texts one after another, longest first, each ended by a zero
@@ -57,7 +57,7 @@ def fingerprints(texts: list[str | None]) -> list[bytes]:
     end = 0
     for rank, k in enumerate(order):
         at[rank] = end
-        line[end : end + lengths[k]] = codes[k] % 255 + 1
+        line[end : end + lengths[k]] = codes[k]
         end += lengths[k] + 1
     walks = 2 * lengths[order]
     out = np.zeros((len(texts), SAMPLES), np.uint8)
