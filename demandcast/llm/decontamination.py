@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -27,22 +28,45 @@ REPEATED = 0.8
 RUN = 5
 
 #: Items of one index; more of them are searched for in several passes over the documents.
-INDEX_ITEMS = 5000
+INDEX_ITEMS = 2000
 BLOCK = 16
 
 _K1, _B = 1.2, 0.75
-_WORD = re.compile(r"\w+")
+_EDGE = re.compile(r"^\W+|\W+$")
+
+#: Distinct tokens a worker remembers before it starts afresh.
+REMEMBERED_TOKENS = 500_000
+
+
+def word(token: str) -> str:
+    """A token between white space in small letters, without what surrounds its letters and digits."""
+    return _EDGE.sub("", token.lower())
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    return [w for w in map(word, (text or "").split()) if w]
 
 
-def runs(words: list[str]) -> list[tuple[str, ...]]:
+def runs(words: Sequence[str]) -> list[tuple[str, ...]]:
     """All runs of ``RUN`` words, or the whole if it is shorter."""
     return [tuple(words[k : k + RUN]) for k in range(max(1, len(words) - RUN + 1))]
 
 
+class _Numbers(dict):
+    """Number of the term in each token met so far: -1 if no item has it, -2 if the token holds no word."""
+
+    def __init__(self, terms: dict[str, int]):
+        super().__init__()
+        self._terms = terms
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= REMEMBERED_TOKENS:
+            self.clear()
+        found = word(token)
+        number = self[token] = self._terms.get(found, -1) if found else -2
+        return number
+
+
 class Index:
     """Block-max index of (item id, text)."""
 
@@ -66,12 +90,10 @@ class Index:
                 postings[self.terms[t]].append((item, score / whole))
         self.items = [np.array([i for i, _ in p]) for p in postings]
         self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.blocks, self.largest = [], []
-        for numbers, weights in zip(self.items, self.weights):
-            blocks, starts = np.unique(numbers // BLOCK, return_index=True)
-            self.blocks.append(blocks)
-            self.largest.append(np.maximum.reduceat(weights, starts))
-        self.bound = np.array([x.max() for x in self.weights])
+        self.largest = np.zeros((len(found), -(-len(items) // BLOCK)), np.float32)
+        for largest, numbers, weights in zip(self.largest, self.items, self.weights):
+            np.maximum.at(largest, numbers // BLOCK, weights)
+        self.numbers = _Numbers(self.terms)
 
     @staticmethod
     def _halves(found: list) -> list[set]:
@@ -80,29 +102,40 @@ class Index:
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """(item number, score) of every item that scores at least ``RETRIEVED`` for distinct ``terms``."""
-        if self.bound[terms].sum() < RETRIEVED:
-            return []
-        terms = terms.tolist()
-        bounds = np.bincount(np.concatenate([self.blocks[t] for t in terms]), np.concatenate([self.largest[t] for t in terms]))
-        live = bounds >= RETRIEVED - 1e-9
+        live = self.largest[terms].sum(0) >= RETRIEVED - 1e-4
         if not live.any():
             return []
+        terms = terms.tolist()
         numbers, weights = np.concatenate([self.items[t] for t in terms]), np.concatenate([self.weights[t] for t in terms])
         wanted = live[numbers // BLOCK]
         scores = np.bincount(numbers[wanted], weights[wanted])
         return [(int(k), float(scores[k])) for k in np.flatnonzero(scores >= RETRIEVED - 1e-9)]
 
+    def _retrieved(self, known: np.ndarray, first: int, after: int) -> Iterator[tuple[int, list[tuple[int, float]]]]:
+        """(first word, items found) of the passages ``first`` to ``after``, which begin half a passage apart.
+
+        A passage can't score more than a stretch that holds it, so stretches are halved only while they find items.
+        """
+        step = self.passage // 2
+        terms = np.unique(known[first * step : (after + 1) * step])
+        found = self.search(terms[terms >= 0])
+        if found and after - first == 1:
+            yield first * step, found
+        elif found:
+            middle = (first + after) // 2
+            yield from self._retrieved(known, first, middle)
+            yield from self._retrieved(known, middle, after)
+
     def leaks(self, text: str | None) -> dict[int, tuple[float, float, float]]:
         """Score, repeated share of the question and of the answer for each item number that leaked into ``text``."""
-        words = words_of(text)
-        known = np.array([self.terms.get(w, -1) for w in words], np.int64)
+        known = np.array(list(map(self.numbers.__getitem__, (text or "").split())), np.int64)
+        known = known[known != -2]
         found: dict[int, tuple[float, float, float]] = {}
-        for at in range(0, max(1, len(words) - self.passage // 2), self.passage // 2):
-            terms = np.unique(known[at : at + self.passage])
-            hits = self.search(terms[terms >= 0])
-            if hits:
-                have = set(runs(words[at : at + self.passage]))
-                have |= {tuple(words[at : at + self.passage])[k : k + n] for n in range(1, RUN) for k in range(self.passage)}
+        words: list[str] = []
+        for at, hits in self._retrieved(known, 0, max(1, -(-len(known) // (self.passage // 2)) - 1)):
+            words = words or words_of(text)
+            passage = tuple(words[at : at + self.passage])
+            have = set(runs(passage)) | {passage[k : k + n] for n in range(1, RUN) for k in range(len(passage))}
             for item, score in hits:
                 question, answer = (len(half & have) / len(half) for half in self.halves[item])
                 if min(question, answer) >= REPEATED:
@@ -131,7 +164,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX
     ``answer_share`` tell how much of it the best passage repeats. Null texts and those without words match nothing,
     on either side; items that repeat, with their ids, count once.
     """
-    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"[\p{L}\p{N}_]")).distinct().orderBy("item_id", "text")
+    items = benchmark.select("item_id", "text").where("text is not null").distinct().orderBy("item_id", "text")
     held, found = [], []
     for row in items.toLocalIterator():
         if words_of(row.text):
