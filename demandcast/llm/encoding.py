@@ -7,6 +7,8 @@ little-endian unsigned 32-bit ids, four bytes each.
 from __future__ import annotations
 
 import json
+import struct
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -16,8 +18,8 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 #: Longer texts than this with a long run of white space go to the slower library, whose matcher has no stack to fill.
 _LONG_BLANK = " " * 1000
 
-#: Words a worker remembers before it starts afresh; about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words a worker remembers before it starts afresh; about 150 MB.
+REMEMBERED_WORDS = 800_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -65,15 +67,17 @@ class _Known(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]
-        text = word.decode()
-        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-            # a run of small letters is one word of the model, so the steps before it can be left out
-            found = [t.id for t in self._model.tokenize(word.decode("latin-1").translate(self._table))]
+        # a run of small letters is one word of the model, so the steps before it can be left out
+        if word.isalpha() and word.islower():
+            found = self._model.tokenize(word.decode("ascii"))
         else:
-            found = self._tokenizer.encode(text, add_special_tokens=False).ids
+            text = word.decode()
+            plain = text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+            found = self._model.tokenize(word.decode("latin-1").translate(self._table)) if plain else None
+        ids = [t.id for t in found] if found is not None else self._tokenizer.encode(text, add_special_tokens=False).ids
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = np.array(found, "<u4").tobytes()
+        self[word] = ids = struct.pack(f"<{len(ids)}I", *ids)
         return ids
 
 
@@ -93,3 +97,9 @@ class WordEncoder:
         data = (text or "").encode("utf-8", "replace")
         words = (data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
         return b"".join(map(self._known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder, which tasks use one after the other and so keep the words that are known."""
+    return WordEncoder(path)

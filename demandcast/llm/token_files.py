@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm import simple8b
-from demandcast.llm.encoding import WordEncoder
+from demandcast.llm.encoding import shared_word_encoder
 from demandcast.llm.storage import shared_path, stored
 from demandcast.llm.tasks import map_rows
 
@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def encode():
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_word_encoder(tokenizer)
         return lambda row: [(row["doc_id"], encoder.encode(row["text"]) + end)]
 
     def join(batches):
