@@ -22,6 +22,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least).toDF("high", "low").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node without one: then all components are stars."""
+    nodes = links.groupBy("high").agg(F.count("*").alias("n"))
+    if not nodes.where("n > 1").isEmpty():
+        return False
+    return links.join(nodes.select(F.col("high").alias("low")), "low", "left_semi").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in ``links`` (two columns of ids); ``root`` is its component's smallest node.
 
@@ -30,10 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     one, other = (F.col(c) for c in links.columns)
     current = links.select(F.greatest(one, other), F.least(one, other)).toDF("high", "low")
-    current, state = stored(current.where(one.isNotNull() & other.isNotNull() & (one != other)).distinct(), "links"), None
-    while True:
+    current = stored(current.where(one.isNotNull() & other.isNotNull() & (one != other)).distinct(), "links")
+    while not _settled(current):
         current = stored(_small_star(_large_star(current)), "links")
-        row = current.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if row == state:
-            return current.union(current.select("low", "low")).toDF("node", "root").distinct()
-        state = row
+    return current.union(current.select("low", "low")).toDF("node", "root").distinct()

@@ -10,6 +10,8 @@ with the size of a bucket, not with the number of pairs in it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
@@ -91,26 +93,14 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (node, centre) that are similar: by signature first, then by their full sets."""
+    """The ``pairs`` of node and centre that are similar: by signature first, then by their full sets."""
     one = sets.toDF("node", "minima", "shingles")
     other = sets.toDF("centre", "other_minima", "other_shingles")
     equal = F.size(F.filter(F.zip_with("minima", "other_minima", lambda a, b: a == b), lambda x: x))
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     joined = pairs.join(one, "node").join(other, "centre").where(equal >= SIGNATURE_SHARE * BANDS * ROWS)
     whole = F.size("shingles") + F.size("other_shingles") - F.col("common")
-    return joined.withColumn("common", common).where(100 * F.col("common") >= similarity * whole).select("node", "centre")
-
-
-def _ranked(buckets: DataFrame, joined: DataFrame, links: DataFrame, by_links: bool) -> DataFrame:
-    """Members of buckets with their roots, ranked by their links or else from the smallest component up."""
-    if by_links:
-        ranks = links.select("node").union(links.select("centre")).groupBy("node").agg(F.count("*").alias("rank"))
-        ranks = joined.join(ranks, "node", "left")
-    else:
-        ranks = joined.join(joined.groupBy("root").agg((-F.count("*")).alias("rank")), "root")
-    members = buckets.join(ranks.select("node", F.col("root").alias("new_root"), "rank"), "node", "left")
-    alone = F.lit(0 if by_links else -1)
-    return members.select("bucket", "node", "n", F.coalesce("new_root", "node").alias("root"), F.coalesce("rank", alone).alias("rank"))
+    return joined.withColumn("common", common).where(100 * F.col("common") >= similarity * whole).select(pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -130,32 +120,38 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(_sets(docs.join(wanted, "doc_id"), words).dropDuplicates(["node", "shingles"]), "shingles")
 
-    # at first each bucket's centre is a random member, another one in each band
-    members = buckets.select("bucket", "node", "n", F.col("node").alias("root"), F.xxhash64("node", "bucket").alias("rank"))
-    links, tried, joined, centres, idle = None, None, None, None, 0
+    # at first each bucket's centre is a random member, by one of four orders of all documents
+    members = buckets.select("bucket", "node", "n", F.col("node").alias("root"))
+    ranks = F.xxhash64("node", F.pmod("bucket", F.lit(4)))
+    ranked, links, idle, round_number = members.withColumn("rank", ranks).withColumn("used", F.lit(False)), [], 0, 0
     while idle < IDLE_ROUNDS:
-        centre = F.max(F.struct("rank", "node", "n", "root")).alias("c")
-        open_buckets = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-        fresh = members.join(centres, ["bucket", "node"], "left_anti") if centres else members
-        chosen = stored(fresh.join(open_buckets, "bucket").groupBy("bucket").agg(centre), "centres")
-        if chosen.isEmpty():
+        fresh = F.when(~F.col("used"), F.struct("rank", "node", "n", "root"))
+        several = ranked.groupBy("bucket").agg(F.max(fresh).alias("c"), F.min("root").alias("a"), F.max("root").alias("b"))
+        # buckets that one component fills are done, as are those where every member was a centre
+        members = stored(ranked.join(several.where("a < b and c is not null").select("bucket", "c"), "bucket"), "members")
+        if members.isEmpty():
             break
-        used = chosen.select("bucket", F.col("c.node").alias("node"))
-        centres = centres.union(used) if centres else used
-        pairs = members.join(chosen, "bucket").where("root <> c.root")
         # sets whose sizes differ too much can't be similar
-        pairs = pairs.where(100 * F.least("n", "c.n") >= similarity * F.greatest("n", "c.n"))
-        pairs = pairs.select("node", F.col("c.node").alias("centre")).distinct()
-        pairs = stored(pairs.join(tried, ["node", "centre"], "left_anti") if tried else pairs, "pairs")
+        pairs = members.where("root <> c.root").where(100 * F.least("n", "c.n") >= similarity * F.greatest("n", "c.n"))
+        pairs = pairs.select("node", F.col("c.node").alias("centre"), "root", F.col("c.root").alias("centre_root")).distinct()
         found = stored(_confirmed(pairs, sets, similarity), "confirmed")
-        tried = tried.union(pairs) if tried else pairs
-        idle = idle + 1 if found.isEmpty() else 0
-        links = links.union(found) if links else found
-        joined = joined if joined and idle else components(links)
-        first_round = centres is used
-        members = _ranked(buckets, joined, links, by_links=first_round)
+        members = members.withColumn("used", F.col("used") | (F.col("node") == F.col("c.node"))).drop("c", "rank")
+        round_number += 1
+        if found.isEmpty():
+            idle += 1
+        else:
+            idle = 0
+            links.append(found.select("node", "centre"))
+            merged = components(found.select("root", "centre_root")).toDF("root", "new_root")
+            members = members.join(merged, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+        if round_number == 1 and links:
+            ends = links[0].select("node").union(links[0].select("centre")).groupBy("node").agg(F.count("*").alias("rank"))
+            ranked = members.join(ends, "node", "left").fillna(0, ["rank"])
+        else:
+            ranked = members.join(members.groupBy("root").agg((-F.count("*")).alias("rank")), "root")
     classes = classes.select("class", "node")
-    if joined:
+    if links:
+        joined = components(reduce(DataFrame.union, links))
         classes = classes.join(joined, "node", "left").select("class", F.coalesce("root", "node").alias("node"))
     rows = sketches.join(classes, "class", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
