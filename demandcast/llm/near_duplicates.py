@@ -4,8 +4,11 @@ Texts with equal shingle sets form a class, and only the smallest id of a class
 by bands of their signatures. In each bucket one document is the centre that the others are compared with, first by
 signature, then on the full sets. Components are made of the links found. Buckets that still hold several components
 get further rounds: first with the best linked document as centre, then with members of the smallest components, which
-are compared with all others there. Rounds end when none is left or two in a row join nothing more. So the work grows
-with the size of a bucket, not with the number of pairs in it.
+are compared with all others there. Rounds end when none is left or one joins nothing more. So large groups come
+together with work that grows with their size, not with the number of pairs in them.
+
+What is still apart then is searched in full: similar sets share one of their rarest shingles, so all documents of
+different components that do are compared.
 """
 
 from __future__ import annotations
@@ -32,9 +35,6 @@ BANDS, ROWS = 32, 4
 #: Least share of equal minima; sets with similarity 0.8 fall below it with a probability of about 1e-8.
 SIGNATURE_SHARE = 0.6
 
-#: Rounds without a new link after which the search ends.
-IDLE_ROUNDS = 2
-
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**64, (BANDS * ROWS, 1), np.uint64) | np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2**64, (BANDS * ROWS, 1), np.uint64)
@@ -103,6 +103,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return joined.withColumn("common", common).where(100 * F.col("common") >= similarity * whole).select(pairs.columns)
 
 
+def _candidates(nodes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All pairs of ``nodes`` (node, root) with different roots whose sets can be similar.
+
+    Let all shingles be ordered from rare to common. If two sets are similar, one of the first shingles of the smaller
+    set is among the first of the other; how many count as first follows from the least number of common ones. Within
+    the largest component that has a shingle nothing is compared, so a large group costs no more than its size.
+    """
+    each = nodes.join(sets, "node").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    # shingles of one set only come first in the order, and can't be shared
+    rows = each.join(often, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
+    rows = rows.withColumn("own", F.col("n") - F.size("shared"))
+    first = F.floor((100 - similarity) * F.col("n") / 100).cast("int") + 1
+    rows = rows.select("node", "root", "n", "own", F.posexplode(F.slice("shared", 1, F.greatest(first - F.col("own"), F.lit(0)))).alias("at", "x"))
+    early = F.col("own") + F.col("at") <= F.floor((100 - similarity) * F.col("n") / (100 + similarity))
+    rows = stored(rows.select(F.col("x.shingle").alias("shingle"), "node", "root", "n", early.alias("early")), "rare-shingles")
+
+    groups = rows.groupBy("shingle", "root").agg(F.count("*").alias("members"), F.max("early").alias("early"))
+    groups = groups.groupBy("shingle").agg(F.max(F.struct("members", "root"))["root"].alias("main"), F.count("*").alias("roots"), F.max("early").alias("any_early"))
+    rows = rows.join(groups.where("roots > 1 and any_early").select("shingle", "main"), "shingle")
+    other = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "n", "early")))
+    pairs = rows.where("root <> main").join(other, "shingle").where("root <> other_root and (other_root = main or node < other_node)")
+    pairs = pairs.where(F.when(F.col("n") <= F.col("other_n"), F.col("early")).otherwise(F.col("other_early")))
+    pairs = pairs.where(100 * F.least("n", "other_n") >= similarity * F.greatest("n", "other_n"))
+    return pairs.select("node", F.col("other_node").alias("centre")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``similarity`` percent.
 
@@ -123,8 +150,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     # at first each bucket's centre is a random member, by one of four orders of all documents
     members = buckets.select("bucket", "node", "n", F.col("node").alias("root"))
     ranks = F.xxhash64("node", F.pmod("bucket", F.lit(4)))
-    ranked, links, idle, round_number = members.withColumn("rank", ranks).withColumn("used", F.lit(False)), [], 0, 0
-    while idle < IDLE_ROUNDS:
+    ranked, links, round_number = members.withColumn("rank", ranks).withColumn("used", F.lit(False)), [], 0
+    while True:
         fresh = F.when(~F.col("used"), F.struct("rank", "node", "n", "root"))
         several = ranked.groupBy("bucket").agg(F.max(fresh).alias("c"), F.min("root").alias("a"), F.max("root").alias("b"))
         # buckets that one component fills are done, as are those where every member was a centre
@@ -138,13 +165,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         members = members.withColumn("used", F.col("used") | (F.col("node") == F.col("c.node"))).drop("c", "rank")
         round_number += 1
         if found.isEmpty():
-            idle += 1
-        else:
-            idle = 0
-            links.append(found.select("node", "centre"))
-            merged = components(found.select("root", "centre_root")).toDF("root", "new_root")
-            members = members.join(merged, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
-        if round_number == 1 and links:
+            candidates = _candidates(members.select("node", "root").distinct(), sets, similarity)
+            links.append(stored(_confirmed(candidates, sets, similarity), "confirmed"))
+            break
+        links.append(found.select("node", "centre"))
+        merged = components(found.select("root", "centre_root")).toDF("root", "new_root")
+        members = members.join(merged, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+        if round_number == 1:
             ends = links[0].select("node").union(links[0].select("centre")).groupBy("node").agg(F.count("*").alias("rank"))
             ranked = members.join(ends, "node", "left").fillna(0, ["rank"])
         else:

@@ -60,6 +60,24 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert result(spark, texts, 4) == expected(texts, 4)
 
 
+def test_pairs_among_many_documents_with_long_boilerplate_are_linked(spark):
+    """Any two texts have a similarity of 0.77, which is too little, and only those of a pair have more than 0.8."""
+    rng = random.Random(6)
+    boilerplate = [f"b{k}" for k in range(203)]
+
+    def own(n):
+        return [f"n{rng.randrange(10**9)}" for _ in range(n)]
+
+    texts = {}
+    for i in range(0, 600, 2):
+        common = own(5) if i < 80 else None
+        for k in (i, i + 1):
+            texts[k] = " ".join(boilerplate + (common + own(25) if common else own(30)))
+    want = expected(texts, 4)
+    assert sum(k != root for k, (_, root) in want.items()) == 40
+    assert result(spark, texts, 4) == want
+
+
 def test_given_documents_equal_a_comparison_of_all_pairs(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
