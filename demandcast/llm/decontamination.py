@@ -3,14 +3,15 @@
 The items form a BM25 index. Documents are read in overlapping passages long enough to hold any item whole, and each
 passage is a query. Weights are shares of what an item scores against itself, so one threshold serves all items.
 Items come in blocks with the largest weight of each term; only blocks that could reach the threshold are scored.
-What is retrieved counts as leaked if the passage repeats the item's question and its answer.
+What is retrieved counts as leaked if the passage repeats most of the item, and of both its question and its answer.
+Words are compared side by side wherever a run of them agrees, so a changed word counts as one and not as a broken run.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -23,8 +24,11 @@ from demandcast.llm.tasks import map_rows
 #: Least share of an item's score against itself.
 RETRIEVED = 0.5
 
-#: Least share of the runs of ``RUN`` words in the question and in the answer that the passage repeats.
+#: Least share of the item's words that the passage repeats, and least share of its question and of its answer.
 REPEATED = 0.8
+HALF_REPEATED = 0.5
+
+#: Words in a row that have to agree before those around them are compared.
 RUN = 5
 
 #: Items of one index; more of them are searched for in several passes over the documents.
@@ -47,9 +51,34 @@ def words_of(text: str | None) -> list[str]:
     return [w for w in map(word, (text or "").split()) if w]
 
 
-def runs(words: Sequence[str]) -> list[tuple[str, ...]]:
-    """All runs of ``RUN`` words, or the whole if it is shorter."""
-    return [tuple(words[k : k + RUN]) for k in range(max(1, len(words) - RUN + 1))]
+class Passage:
+    """Words of a document that items are compared with."""
+
+    def __init__(self, words: Sequence[str]):
+        self.words = words
+        self._places: dict[int, dict[tuple[str, ...], list[int]]] = {}
+
+    def _places_of(self, length: int) -> dict[tuple[str, ...], list[int]]:
+        if length not in self._places:
+            found = self._places[length] = defaultdict(list)
+            for k in range(len(self.words) - length + 1):
+                found[tuple(self.words[k : k + length])].append(k)
+        return self._places[length]
+
+    def repeats(self, item: Sequence[str]) -> list[bool]:
+        """For each word of ``item`` whether it stands here at its distance from a run of ``RUN`` words that agree.
+
+        An item with fewer words has one run, the whole.
+        """
+        length = min(RUN, len(item))
+        places = self._places_of(length)
+        shifts = {at - k for k in range(len(item) - length + 1) for at in places.get(tuple(item[k : k + length]), ())}
+        found = [False] * len(item)
+        for shift in shifts:
+            for k in range(max(0, -shift), min(len(item), len(self.words) - shift)):
+                if item[k] == self.words[k + shift]:
+                    found[k] = True
+        return found
 
 
 class _Numbers(dict):
@@ -73,8 +102,7 @@ class Index:
     def __init__(self, items: list[tuple[int, str]]):
         words = [words_of(text) for _, text in items]
         self.ids = [item for item, _ in items]
-        # a text doesn't say where its answer begins, so its first half is taken as the question
-        self.halves = [self._halves(runs(w)) for w in words]
+        self.words = words
         self.passage = 2 * max(map(len, words))
         found = Counter(t for w in words for t in set(w))
         self.terms = {t: k for k, t in enumerate(found)}
@@ -95,11 +123,6 @@ class Index:
             np.maximum.at(largest, numbers // BLOCK, weights)
         self.numbers = _Numbers(self.terms)
 
-    @staticmethod
-    def _halves(found: list) -> list[set]:
-        middle = (len(found) + 1) // 2
-        return [set(found[:middle]), set(found[middle:] or found)]
-
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """(item number, score) of every item that scores at least ``RETRIEVED`` for distinct ``terms``."""
         live = self.largest[terms].sum(0) >= RETRIEVED - 1e-4
@@ -134,11 +157,13 @@ class Index:
         words: list[str] = []
         for at, hits in self._retrieved(known, 0, max(1, -(-len(known) // (self.passage // 2)) - 1)):
             words = words or words_of(text)
-            passage = tuple(words[at : at + self.passage])
-            have = set(runs(passage)) | {passage[k : k + n] for n in range(1, RUN) for k in range(len(passage))}
+            passage = Passage(words[at : at + self.passage])
             for item, score in hits:
-                question, answer = (len(half & have) / len(half) for half in self.halves[item])
-                if min(question, answer) >= REPEATED:
+                repeated = passage.repeats(self.words[item])
+                # a text doesn't say where its answer begins, so its first half is taken as the question
+                middle = (len(repeated) + 1) // 2
+                question, answer = (sum(half) / len(half) for half in (repeated[:middle], repeated[middle:] or repeated))
+                if sum(repeated) >= REPEATED * len(repeated) and min(question, answer) >= HALF_REPEATED:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
         return found
 

@@ -27,6 +27,17 @@ def test_search_equals_scoring_every_item():
         assert {k for k, _ in index.search(terms)} == want and i in want
 
 
+def test_items_with_one_word_changed_are_found():
+    rng = random.Random(3)
+    items = [(i, " ".join(words(rng, n))) for i, n in enumerate([12, 20, 39, 60])]
+    index = dc.Index(items)
+    for i, text in items:
+        for k in range(len(text.split())):
+            edited = text.split()
+            edited[k] = "changed"
+            assert index.leaks(" ".join(words(rng, 50) + edited + words(rng, 50))).keys() == {i}, (i, k)
+
+
 def test_leaked_items_are_found_and_others_are_not(spark):
     rng = random.Random(2)
     items = [(i, " ".join(words(rng, n))) for i, n in enumerate([3, 8, 20, 35, 60, 60])]
