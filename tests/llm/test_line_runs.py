@@ -48,6 +48,14 @@ def test_runs_equal_a_search_for_every_stretch(spark):
     assert want and want <= covered
 
 
+def test_runs_whose_parts_occur_earlier_are_found(spark):
+    a, b, c = lines("s", 3, words=9)
+    for earlier in ([a], [b], [c]), ([a, b], [b, c]):
+        texts = dict(enumerate(earlier, 1)) | {5: [a, b, c], 9: ["own", a, b, c]}
+        found = repeated_runs(frame(spark, {k: "\n".join(v) for k, v in texts.items()})).collect()
+        assert {(r.doc_id, r.first_line, r.last_line, r.words, r.source_id) for r in found} == {(9, 1, 3, 27, 5)}
+
+
 def test_nulls_blank_texts_repeated_rows_and_no_rows(spark):
     text = "\n".join(lines("s", 5))
     docs = spark.createDataFrame([("x", 1, text, 0), ("x", 1, text, 0), ("x", None, text, 0), ("x", 2, None, 0), ("x", 3, " \n", 0), ("x", 4, text, None)], SCHEMA)
