@@ -10,15 +10,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 LICENSES = r"""
-apache-1.1      | apache licen    | apache (?:software )?licen[sc]e (?:version |v )?1 1
-apache-2.0      | apache licen    | apache (?:software )?licen[sc]e (?:version |v )?2(?: 0)?
-apache          | apache licen    | apache (?:software )?licen[sc]e
+apache-1.1      | apache          | apache (?:software )?licen[sc]e (?:version |v )?1 1
+apache-2.0      | apache          | apache (?:software )?licen[sc]e (?:version |v )?2(?: 0)?
+apache          | apache          | apache (?:software )?licen[sc]e
 mit             | mit licen       | mit licen[sc]e
 mit-0           | mit no attr     | mit no attribution
 x11             | x11 licen       | x11 licen[sc]e
 isc             | isc licen       | isc licen[sc]e
 bsd-0-clause    | zero clause bsd | zero clause bsd(?: licen[sc]e)?
-bsd-2-clause    | bsd             | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd) licen[sc]e
+bsd-2-clause    | bsd             | (?:bsd 2 clause|2 clause bsd|simplified bsd) licen[sc]e
+bsd-2-clause    | freebsd         | freebsd licen[sc]e
 bsd-3-clause    | bsd             | (?:bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd) licen[sc]e
 bsd-4-clause    | bsd             | (?:bsd 4 clause|4 clause bsd|original bsd|old bsd) licen[sc]e
 bsd             | bsd licen       | bsd licen[sc]e
@@ -105,7 +106,8 @@ ecl-2.0         | educational com | educational community licen[sc]e(?: v?2 0)?
 osl-3.0         | open software l | open software licen[sc]e(?: v?3 0)?
 afl-3.0         | academic free l | academic free licen[sc]e(?: v?3 0)?
 mulan-psl-2.0   | mulan           | mulan permissive software licen[sc]e
-openrail        | openrail        | (?:bigscience |creativeml )?open ?rail(?: \+?\+? ?m)?(?: licen[sc]e)?
+openrail        | openrail        | (?:bigscience |creativeml )?openrail(?: \+?\+? ?m)?(?: licen[sc]e)?
+openrail        | open rail       | (?:bigscience |creativeml )?open rail(?: \+?\+? ?m)?(?: licen[sc]e)?
 """
 
 PHRASES = r"""

@@ -1,5 +1,7 @@
 import re
+from itertools import product
 
+from demandcast.llm.license_rules import license_rules
 from demandcast.llm.licenses import PHRASES, scan_licenses
 
 SCHEMA = "score string, doc_id long, text string, words int"
@@ -58,6 +60,35 @@ def test_rules_name_the_licence_and_its_version(spark):
     assert [x.label for x in found[6].found] == ["apache-2.0", "apache"]
 
 
+def forms(pattern):
+    """Texts that match ``pattern``, with every choice between words and every optional part taken and left out."""
+    found = []
+    for branch in re.split(r"\|(?![^(]*\))", pattern):
+        pieces = re.split(r"(\((?:[^()]|\([^()]*\))*\)\??|\[sc\]|\\\+\?|\\d|\\w\+| \?|\w\?)", branch)
+        choices = []
+        for piece in pieces:
+            if piece.startswith("("):
+                choices.append(forms(piece.removesuffix("?")[3:-1]) + [""] * piece.endswith("?"))
+            elif piece in ("[sc]", r"\d", r"\w+", r"\+?"):
+                choices.append({"[sc]": ["s", "c"], r"\d": ["1"], r"\w+": ["us"], r"\+?": [""]}[piece])
+            else:
+                choices.append([piece[:-1], piece[:-2]] if piece.endswith("?") else [piece])
+        found += ["".join(x) for x in product(*choices)]
+    return found
+
+
+def test_every_form_of_a_rule_has_its_keyword():
+    for rule in license_rules():
+        for form in forms(rule.pattern):
+            assert re.fullmatch(rule.pattern, form), (rule, form)
+            assert f" {rule.keyword}" in f" {form}", (rule, form)
+
+
+def test_other_forms_of_names_are_found(spark):
+    found = scan(spark, ["Apache Software License", "Apache Software License, Version 2.0", "FreeBSD license", "Open RAIL"])
+    assert [found[i].labels for i in range(4)] == [["apache"], ["apache-2.0"], ["bsd-2-clause"], ["openrail"]]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(None, None, "MIT license", 1), (None, 1, "MIT license", 1), (None, 1, "MIT license", None)]
     assert [r.labels for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()] == [["mit"]] * 3
