@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import decontamination, licenses, line_runs, near_duplicates, packing, repeats, token_files, toxicity
+from demandcast.llm import (
+    decontamination,
+    licenses,
+    line_runs,
+    near_duplicates,
+    packing,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -64,3 +74,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that repeat are cut, as a hash."""
     found = repeats.without_repeats(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group that it links into."""
+    found = simhash.simhash_groups(table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
