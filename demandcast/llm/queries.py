@@ -17,6 +17,7 @@ from demandcast.llm import (
     simhash,
     token_files,
     toxicity,
+    whitening,
 )
 
 
@@ -80,3 +81,8 @@ def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFra
     """SimHash fingerprint of every document and the group that it links into."""
     found = simhash.simhash_groups(table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest independent coordinates of every embedding."""
+    return whitening.whitened(table(spark, data_dir, "embeddings"))
