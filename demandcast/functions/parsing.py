@@ -23,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Text to double; anything that is not a plain decimal number becomes NULL."""
-    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    text = trimmed(c)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def month_start(c: Column | str) -> Column:
@@ -43,16 +43,21 @@ def month_index(c: Column | str) -> Column:
     return F.year(col) * 12 + F.month(col)
 
 
-def normalize_key(c: Column | str, strip_leading_zeros: bool = False, strip_decimal_suffix: bool = False) -> Column:
-    """An id as text so that joins across tables agree; NULL stays NULL.
+def trimmed(c: Column | str) -> Column:
+    """Text without surrounding white space."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
-    By default the text is kept exactly as written (``0012`` and ``12`` are different cards).  The options match
-    ids written by tools that read them as numbers: ``strip_leading_zeros`` turns ``0012`` into ``12`` and
-    ``strip_decimal_suffix`` turns ``12345.0`` into ``12345``.
-    """
-    out = _col(c).cast("string")
-    if strip_decimal_suffix:
-        out = F.regexp_replace(out, r"^([0-9]+)\.0+$", "$1")
-    if strip_leading_zeros:
-        out = F.regexp_replace(out, r"^0+([0-9])", "$1")
-    return out
+
+def card_key(c: Column | str) -> Column:
+    """What all spellings of one card share: no surrounding white space, no leading zeros."""
+    return F.regexp_replace(trimmed(c), "^0+", "")
+
+
+def shop_id(c: Column | str) -> Column:
+    """A shop id without the ``.0`` that tools add when they read it as a number."""
+    return F.regexp_replace(_col(c), r"\.0$", "")
+
+
+def clean_key(c: Column | str) -> Column:
+    """One spelling for text that names an entity: trimmed, without a trailing ``.0``, upper case; blank is NULL."""
+    return F.nullif(F.upper(shop_id(trimmed(c))), F.lit(""))

@@ -28,9 +28,10 @@ MONSOON_MONTHS = (6, 7, 8)
 CHILD_BELOW = 18
 ELDERLY_ABOVE = 60
 
-# Model inputs, in order.  The label is the same row's total_qty; lag_12 and yoy_change are never inputs
+# Model inputs, in order.  The label is the same row's total_qty unless another measure is chosen; lag_12 and yoy_change are never inputs
 # (yoy_change contains the label).
-LAG_FEATURES = ["lag_1", "lag_2", "lag_3", "lag_6"]
+MODEL_LAGS = (1, 2, 3, 6)
+LAG_FEATURES = [f"lag_{n}" for n in MODEL_LAGS]
 ROLLING_FEATURES = ["rolling_mean_3m", "rolling_mean_6m", "rolling_std_3m", "rolling_std_6m"]
 CALENDAR_FEATURES = ["month_sin", "month_cos", "quarter", "is_festival_season", "is_monsoon"]
 HISTORY_FEATURES = ["cumulative_active_months", "cumulative_avg_qty", "months_since_start", "activity_rate"]
@@ -46,20 +47,20 @@ def _window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy(MONTH)
 
 
-def lag_columns(keys: Sequence[str], lags: Sequence[int] = LAGS) -> list[Column]:
+def lag_columns(keys: Sequence[str], lags: Sequence[int] = LAGS, label: str = QTY) -> list[Column]:
     w = _window(keys)
-    return [F.lag(F.col(QTY), n).over(w).cast("double").alias(f"lag_{n}") for n in lags]
+    return [F.lag(F.col(label), n).over(w).cast("double").alias(f"lag_{n}") for n in lags]
 
 
-def rolling_columns(keys: Sequence[str], windows: Sequence[int] = ROLLING_WINDOWS) -> list[Column]:
+def rolling_columns(keys: Sequence[str], windows: Sequence[int] = ROLLING_WINDOWS, label: str = QTY) -> list[Column]:
     """Mean and sample deviation of the previous n months, the current one excluded (one value suffices for
     the mean; the deviation needs two)."""
     w = _window(keys)
     cols = []
     for n in windows:
-        cols.append(F.avg(QTY).over(w.rowsBetween(-n, -1)).alias(f"rolling_mean_{n}m"))
+        cols.append(F.avg(label).over(w.rowsBetween(-n, -1)).alias(f"rolling_mean_{n}m"))
     for n in windows:
-        cols.append(F.stddev_samp(QTY).over(w.rowsBetween(-n, -1)).alias(f"rolling_std_{n}m"))
+        cols.append(F.stddev_samp(label).over(w.rowsBetween(-n, -1)).alias(f"rolling_std_{n}m"))
     return cols
 
 
@@ -104,12 +105,14 @@ def calendar_table(months: DataFrame) -> DataFrame:
     ).select(MONTH, "month_of_year", "year", "quarter", "month_sin", "month_cos", "is_festival_season", "is_monsoon")
 
 
-def time_features(panel: DataFrame, keys: Sequence[str], extra_lags: Sequence[int] = (12,),
-                  with_yoy: bool = False) -> DataFrame:
-    """Panel keys, month and label plus the 17 time features (and ``lag_12`` / ``yoy_change`` on request)."""
+def time_features(panel: DataFrame, keys: Sequence[str], extra_lags: Sequence[int] = (12,), with_yoy: bool = False,
+                  label: str = QTY, lags: Sequence[int] = MODEL_LAGS) -> DataFrame:
+    """Panel keys, month and label plus the time features (and ``lag_12`` / ``yoy_change`` on request).
+
+    Lags and rolling statistics look back on ``label``, the activity history always on the quantity.
+    """
     keys = list(keys)
-    lags = sorted(set(int(x[4:]) for x in LAG_FEATURES) | set(extra_lags))
-    cols = [*keys, MONTH, F.col(QTY)] + lag_columns(keys, lags) + rolling_columns(keys) \
+    cols = [*keys, MONTH, F.col(label)] + lag_columns(keys, sorted({*lags, *extra_lags}), label) + rolling_columns(keys, label=label) \
         + calendar_columns() + history_columns(keys)
     out = panel.select(*cols)
     if with_yoy:
@@ -159,19 +162,20 @@ def attach_demographics(panel: DataFrame, profile: DataFrame, cards: DataFrame)
 
 
 def feature_table(panel: DataFrame, keys: Sequence[str], profile: DataFrame | None = None,
-                  cards: DataFrame | None = None) -> DataFrame:
-    """Model table of a level: keys, month, label ``total_qty`` and its features.
+                  cards: DataFrame | None = None, label: str = QTY, lags: Sequence[int] = MODEL_LAGS) -> DataFrame:
+    """Model table of a level: keys, month, label and its features.
 
     Household features are attached when ``profile`` and ``cards`` are given and ``card_no`` is a key; window
     features are computed before that join, so copies of a row carry equal window values.
     """
     keys = list(keys)
-    feats = time_features(panel, keys, extra_lags=())
-    if profile is not None and cards is not None and "card_no" in keys:
+    feats = time_features(panel, keys, extra_lags=(), label=label, lags=lags)
+    household = profile is not None and cards is not None and "card_no" in keys
+    if household:
         feats = attach_demographics(feats, profile, cards)
-        return feats.select(*keys, MONTH, QTY, *CARD_FEATURES)
-    return feats.select(*keys, MONTH, QTY, *TIME_FEATURES)
+    return feats.select(*keys, MONTH, label, *feature_columns(keys, household, lags))
 
 
-def feature_columns(keys: Sequence[str], with_household: bool) -> list[str]:
-    return CARD_FEATURES if (with_household and "card_no" in keys) else TIME_FEATURES
+def feature_columns(keys: Sequence[str], with_household: bool, lags: Sequence[int] = MODEL_LAGS) -> list[str]:
+    columns = [f"lag_{n}" for n in lags] + ROLLING_FEATURES + CALENDAR_FEATURES + HISTORY_FEATURES
+    return columns + HOUSEHOLD_FEATURES if with_household and "card_no" in keys else columns

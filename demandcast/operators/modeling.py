@@ -38,6 +38,8 @@ RF_PARAMS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=5, featureSubset
 TREE_RUNTIME = dict(cacheNodeIds=False, maxMemoryInMB=1024)
 # Ridge penalty on the standardised coefficients.
 RIDGE_ALPHA = 1.0
+# Everything that decides which model a learner makes of given rows.
+SETTINGS = {"gradient_boosting": GBT_PARAMS, "random_forest": RF_PARAMS, "linear": {"alpha": RIDGE_ALPHA}}
 
 
 class NoTrainingRows(ValueError):
@@ -134,15 +136,20 @@ class FittedModel:
         return [(f, float(v)) for f, v in zip(self.feature_cols, vec)]
 
 
-# Training rows per partition of tree models, beyond eight partitions that there always are.  Trees sample rows and
-# split candidates per partition, so the number of partitions may follow the rows but not the cluster.
-TREE_PARTITION_ROWS = 250_000
+# Training rows per partition of tree models: few at first, as small fits spend their time on starting tasks, and many
+# once there are eight partitions.  Trees sample rows and split candidates per partition, so the number of partitions may
+# follow the rows but not the cluster.
+FIRST_PARTITION_ROWS, MORE_PARTITION_ROWS = 25_000, 250_000
 
 
 def arranged(rows: DataFrame) -> DataFrame:
     """Training rows dealt to partitions by their values and sorted there: wherever and however they were stored
-    before, a tree model meets them in the same order."""
-    partitions = 8 + rows.count() // TREE_PARTITION_ROWS
+    before, a tree model meets them in the same order.
+
+    The values include the entity's keys and the month, so that the many equal rows of inactive households spread.
+    """
+    n = rows.count()
+    partitions = min(1 + n // FIRST_PARTITION_ROWS, 8 + n // MORE_PARTITION_ROWS)
     return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
@@ -150,7 +157,7 @@ def fit_trees(train: DataFrame, feature_cols: Sequence[str], model_type: str = "
               label: str = QTY, **overrides) -> FittedModel:
     """Fit a tree ensemble on a persisted copy of the training rows."""
     est = estimator(model_type, feature_cols, label, **overrides)
-    data = arranged(train.select(*feature_cols, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = arranged(train).select(*feature_cols, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=[assembler(feature_cols), est]).fit(data)
     finally:
@@ -213,9 +220,10 @@ def holdout_metrics(model: FittedModel, test: DataFrame) -> DataFrame:
     return regression_metrics(scored)
 
 
-def baseline_metrics(test: DataFrame, methods: Sequence[str] = BASELINES) -> DataFrame:
-    """One row per baseline with its holdout accuracy; all methods scored in one aggregation."""
+def baseline_metrics(test: DataFrame, methods: Sequence[str] = BASELINES, by: Sequence[str] = ()) -> DataFrame:
+    """One row per baseline (and value of ``by``) with its accuracy; all are scored in one aggregation."""
     stacked = test.select(
+        *by,
         F.col(QTY).alias("actual"),
         F.explode(F.array(*[
             F.struct(F.lit(m).alias("method"),
@@ -223,8 +231,8 @@ def baseline_metrics(test: DataFrame, methods: Sequence[str] = BASELINES) -> Dat
                      .alias("prediction"))
             for m in methods
         ])).alias("_b"),
-    ).select("actual", "_b.method", "_b.prediction")
-    return regression_metrics(stacked, group_cols=("method",))
+    ).select(*by, "actual", "_b.method", "_b.prediction")
+    return regression_metrics(stacked, group_cols=(*by, "method"))
 
 
 def importance_table(model: FittedModel) -> DataFrame:

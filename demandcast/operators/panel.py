@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTH = "month"
-MEASURES = ("total_qty", "num_transactions", "num_commodities")
+# Distinct counts of the panel, with the column that each counts.
+COUNTS = {"num_transactions": "TXN_NO", "num_commodities": "COMMODITY_CODE"}
 
 
 def _all_not_null(cols: Sequence[str]) -> Column:
@@ -73,7 +74,7 @@ def panel_months(lines: DataFrame) -> DataFrame:
     )
 
 
-def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_counts: bool = True,
+def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), counts: Sequence[str] = tuple(COUNTS),
                 extra_months: int = 0) -> DataFrame:
     """Every entity in every month of the global range, missing months filled with zero.
 
@@ -81,20 +82,14 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_count
     an entity's first line count as zero demand.  Rows = entities x months, and ``total_qty`` sums to the
     parsed quantity of all lines with non-null keys and month.
 
-    Columns: keys, ``month``, ``total_qty`` and, with ``with_counts``, ``num_transactions`` and
-    ``num_commodities``.  Leave the counts out when only quantities are needed: each distinct count expands
-    the input rows before the shuffle.  ``extra_months`` appends that many zero-filled months after the last
+    Columns: keys, ``month``, ``total_qty`` and the chosen ``counts``.  Leave out those that are not needed: each
+    distinct count expands the input rows before the shuffle.  ``extra_months`` appends that many zero-filled months after the last
     observed one (rows to be forecast, whose features then end at the last observed month).
     """
     keys = list(keys)
     month = F.col("allotment_yearmonth")
-    agg = [F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty")]
-    if with_counts:
-        agg += [
-            F.count_distinct("TXN_NO").alias("num_transactions"),
-            F.count_distinct("COMMODITY_CODE").alias("num_commodities"),
-        ]
-    measures = ["total_qty", "num_transactions", "num_commodities"] if with_counts else ["total_qty"]
+    agg = [F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty"), *(F.count_distinct(COUNTS[c]).alias(c) for c in counts)]
+    measures = ["total_qty", *counts]
     # (keys, month) totals; a NULL month keeps entities whose lines all lack a month.
     observed = lines.where(_all_not_null(keys)).groupBy(*keys, month.alias(MONTH)).agg(*agg)
     per_entity = observed.groupBy(*keys).agg(
@@ -106,12 +101,11 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), with_count
     if extra_months:
         bounds = bounds.withColumn("last_month", F.add_months("last_month", extra_months))
     bounds = F.broadcast(bounds)
-    zero = {"total_qty": F.lit(0.0), "num_transactions": F.lit(0).cast("bigint"),
-            "num_commodities": F.lit(0).cast("bigint")}
+    zero = {"total_qty": F.lit(0.0)}
 
     def fill(m: Column) -> Column:
         seen = F.col("_history")[m]
-        return F.struct(m.alias(MONTH), *[F.coalesce(seen[c], zero[c]).alias(c) for c in measures])
+        return F.struct(m.alias(MONTH), *[F.coalesce(seen[c], zero.get(c, F.lit(0).cast("bigint"))).alias(c) for c in measures])
 
     months = F.sequence(F.col("first_month"), F.col("last_month"), F.expr("INTERVAL 1 MONTH"))
     return per_entity.crossJoin(bounds).select(*keys, F.inline(F.transform(months, fill)))

@@ -1,22 +1,27 @@
 """A whole forecasting run at one level: panel, features, holdout fit, metrics, next-month forecast, store.
 
-Levels and their entity keys: card, fps (shop), commodity, fps_commodity and card_commodity.  Card levels add
-the eight household features.  The feature table is written once to the shared folder, partitioned by month, so the
+Levels and their entity keys: card, fps (shop), commodity, fps_commodity and card_commodity, or any list of columns of
+the collection lines.  Card levels add the eight household features.  The feature table is written once to the shared folder, partitioned by month, so the
 split, the fit and the scoring read only the months and columns they need, and a lost executor costs no more than
 reading again.  A run that is stored removes the table when it ends.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.features import QTY, feature_columns, feature_table, household_profile
+from demandcast.functions.parsing import clean_key
+from demandcast.operators.features import MODEL_LAGS, QTY, feature_columns, feature_table, household_profile
 from demandcast.operators.modeling import (
+    SETTINGS,
     FittedModel,
     baseline_metrics,
     fit_model,
@@ -54,22 +59,35 @@ class ForecastRun:
 HORIZONS = ("last_row", "next")
 
 
-def level_features(lines: DataFrame, level: str, members: DataFrame | None = None,
-                   cards: DataFrame | None = None, with_household: bool = True,
-                   horizon: str = "last_row") -> tuple[DataFrame, list[str]]:
+def level_keys(level: str | Sequence[str]) -> list[str]:
+    return LEVEL_KEYS[level] if isinstance(level, str) else list(level)
+
+
+def with_clean_keys(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lines whose text among ``keys`` has one spelling per entity, so that `` ph`` and ``PH`` are forecast together."""
+    text = [name for name, kind in lines.select(*keys).dtypes if kind == "string"]
+    return lines.withColumns({name: clean_key(name) for name in text})
+
+
+def level_features(lines: DataFrame, level: str | Sequence[str], members: DataFrame | None = None,
+                   cards: DataFrame | None = None, with_household: bool = True, horizon: str = "last_row",
+                   label: str = QTY, lags: Sequence[int] = MODEL_LAGS) -> tuple[DataFrame, list[str]]:
     """Feature table of a level and the list of its model features.
 
+    ``level`` names a level or lists the columns that make up an entity.  ``label`` is the measure to forecast:
+    ``total_qty``, ``num_transactions`` or ``num_commodities``.
+
     With ``horizon='next'`` the panel carries one extra, zero-filled month after the last observed one; that
     month's rows are for scoring only and never for training.
     """
     if horizon not in HORIZONS:
         raise ValueError(f"unknown horizon {horizon!r}; use one of {HORIZONS}")
-    keys = LEVEL_KEYS[level]
-    panel = dense_panel(lines, keys, with_counts=False, extra_months=1 if horizon == "next" else 0)
+    keys = level_keys(level)
+    panel = dense_panel(lines, keys, counts=() if label == QTY else (label,), extra_months=1 if horizon == "next" else 0)
     household = with_household and "card_no" in keys and members is not None and cards is not None
     profile = household_profile(members) if household else None
-    feats = feature_table(panel, keys, profile, cards if household else None)
-    return feats, feature_columns(keys, household)
+    feats = feature_table(panel, keys, profile, cards if household else None, label, lags)
+    return feats, feature_columns(keys, household, lags)
 
 
 def on_disk(features: DataFrame) -> ScratchTable:
@@ -77,18 +95,20 @@ def on_disk(features: DataFrame) -> ScratchTable:
     return ScratchTable(features, "features", partition_by="month")
 
 
-def fitted_model(train: DataFrame, feature_cols: list[str], model_type: str, store: str) -> FittedModel:
+def fitted_model(train: DataFrame, feature_cols: list[str], model_type: str, store: str, **params) -> FittedModel:
     """The model of these training rows: the one kept under ``store``, or else a new one, which is then kept.
 
-    Stored models go by the number and a checksum of their training rows, so other rows never get an old model.
+    Stored models go by the number and a checksum of their training rows, their columns and the learner's settings, so
+    neither other rows nor other settings ever get an old model.
     """
     spark = train.sparkSession
     checksum = F.sum(F.xxhash64(*feature_cols, QTY).cast("decimal(38,0)"))
     rows, total = train.agg(F.count(F.lit(1)), checksum).first()
-    path = f"{store}/{model_type}-{rows}-{total}"
+    settings = json.dumps([list(feature_cols), QTY, SETTINGS[model_type], params], sort_keys=True)
+    path = f"{store}/{model_type}-{rows}-{total}-{hashlib.sha1(settings.encode()).hexdigest()[:12]}"
     if exists(spark, f"{path}/complete"):
         return FittedModel(model_type, list(feature_cols), PipelineModel.load(f"{path}/model"), QTY)
-    model = fit_model(train, feature_cols, model_type)
+    model = fit_model(train, feature_cols, model_type, **params)
     model.pipeline.write().overwrite().save(f"{path}/model")
     spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
     return model
@@ -157,13 +177,15 @@ class Forecaster:
     >>> forecast = f.predict_next_month()          # keys, predicted_qty_kg, prediction_month
     """
 
-    def __init__(self, lines: DataFrame, level: str = "card", members: DataFrame | None = None,
-                 cards: DataFrame | None = None, horizon: str = "last_row"):
+    def __init__(self, lines: DataFrame, level: str | Sequence[str] = "card", members: DataFrame | None = None,
+                 cards: DataFrame | None = None, horizon: str = "last_row", label: str = QTY,
+                 lags: Sequence[int] = MODEL_LAGS):
         if horizon not in HORIZONS:
             raise ValueError(f"unknown horizon {horizon!r}; use one of {HORIZONS}")
         self.level = level
         self.horizon = horizon
-        self.keys = LEVEL_KEYS[level]
+        self.keys = level_keys(level)
+        self.label, self.lags = label, tuple(lags)
         self._lines, self._members, self._cards = lines, members, cards
         self.features: DataFrame | None = None
         self._table: ScratchTable | None = None
@@ -173,7 +195,7 @@ class Forecaster:
     def prepare(self) -> DataFrame:
         """Builds and materialises the level's feature table."""
         feats, self.feature_cols = level_features(self._lines, self.level, self._members, self._cards,
-                                                  horizon=self.horizon)
+                                                  horizon=self.horizon, label=self.label, lags=self.lags)
         self._table = on_disk(feats)
         self.features = self._table.rows
         return self.features
@@ -203,7 +225,7 @@ class Forecaster:
         if self.features is None:
             self.prepare()
         train, test = split_rows(self._observed(), self.feature_cols)
-        self.model = fit_model(train, self.feature_cols, model_type, **params)
+        self.model = fit_model(train, self.feature_cols, model_type, self.label, **params)
         return holdout_metrics(self.model, test)
 
     def _require_model(self) -> FittedModel:
@@ -212,11 +234,14 @@ class Forecaster:
         return self.model
 
     def predict_next_month(self) -> DataFrame:
-        """One clipped forecast per entity, scored from the last panel month's features."""
+        """One clipped forecast per entity, scored from the last panel month's features.
+
+        Its column is ``predicted_qty_kg`` for quantities and ``predicted`` for other labels.
+        """
         model = self._require_model()
         scored = model.predict(self.scoring_rows())
         return scored.groupBy(*self.keys).agg(
-            F.avg(clip_at_zero("prediction")).alias("predicted_qty_kg"),
+            F.avg(clip_at_zero("prediction")).alias("predicted_qty_kg" if self.label == QTY else "predicted"),
             F.first("prediction_month").alias("prediction_month"),
         )
 

@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import encode_card_type as encode_type
+from demandcast.functions.parsing import shop_id
 from demandcast.operators import analysis, approx, audits, features, modeling, panel, planning, report
 from demandcast.operators.features import CARD_FEATURES, MONTH
 from demandcast.operators.features import household_profile as build_household_profile
-from demandcast.plans.forecast_run import compare_models, fitted_model, forecast_level, level_features, on_disk, split_rows
+from demandcast.plans.backtest import backtest
+from demandcast.plans.forecast_run import (
+    Forecaster,
+    compare_models,
+    fitted_model,
+    forecast_level,
+    level_features,
+    on_disk,
+    split_rows,
+    with_clean_keys,
+)
 from demandcast.plans.inputs import Inputs
 from demandcast.sources import forecast_store, ingest, report_store
-from demandcast.sources.storage import dataset_path, new_scratch_path
+from demandcast.sources.storage import dataset_path, kept, new_scratch_path
 
 log = logging.getLogger("demandcast.jobs")
 
@@ -99,8 +110,8 @@ def dense_panel_fps_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.dense_panel(Inputs(spark, data_dir).lines, ["home_fps", "COMMODITY_CODE"])
 
 
-def _card_panel(i: Inputs, with_counts: bool = False) -> DataFrame:
-    return panel.dense_panel(i.lines, ["card_no"], with_counts=with_counts)
+def _card_panel(i: Inputs) -> DataFrame:
+    return panel.dense_panel(i.lines, ["card_no"], counts=())
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +315,22 @@ def forecast_card_commodity_level(spark: SparkSession, data_dir: str) -> DataFra
     return _forecast(spark, data_dir, "card_commodity")
 
 
+def forecast_shop_visits(spark: SparkSession, data_dir: str, keys=("home_fps", "card_category"),
+                         label: str = "num_transactions", lags=(1, 2, 3, 6)) -> DataFrame:
+    """Visits that each shop should expect next month per card category; or any measure for any entity keys."""
+    run = Forecaster(with_clean_keys(Inputs(spark, data_dir).lines, keys), keys, label=label, lags=lags)
+    log.info("holdout accuracy for %s: %s", label, run.train().first())
+    forecast = kept(run.predict_next_month(), dataset_path(spark, data_dir, "entity_forecasts", "-".join((label, *keys))))
+    run.close()
+    return forecast
+
+
+def shop_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the shop-level model in every past month, fitted on earlier months only, next to both baselines."""
+    lines = Inputs(spark, data_dir).lines.withColumn("home_fps", shop_id("home_fps"))
+    return backtest(*level_features(lines, "fps"))
+
+
 # ---------------------------------------------------------------- forecast store
 
 

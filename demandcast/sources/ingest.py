@@ -57,14 +57,6 @@ def typed_cards(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_keys(df: DataFrame, columns: list[str], strip_leading_zeros: bool = False,
-                   strip_decimal_suffix: bool = False) -> DataFrame:
-    """Rewrite id columns with :func:`demandcast.functions.parsing.normalize_key`."""
-    from demandcast.functions.parsing import normalize_key
-
-    return df.withColumns({c: normalize_key(c, strip_leading_zeros, strip_decimal_suffix) for c in columns})
-
-
 def unparsable_count(raw: DataFrame, column: str) -> DataFrame:
     """One row: how many non-null raw values of ``column`` failed to parse as a number."""
     return raw.agg(

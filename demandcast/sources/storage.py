@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write a job's result to its lasting place, replacing the previous one, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class ScratchTable:
     """An intermediate table written once to a folder of its own, which ``remove`` deletes when the job is done."""
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.parsing import parse_number, year_month_label
-from demandcast.operators.planning import shop_id
+from demandcast.functions.parsing import parse_number, shop_id, year_month_label
 from demandcast.streaming.lines import line_stream
 
 _SUMS = "home_fps string, prediction_month string, kg double, batch_id bigint"

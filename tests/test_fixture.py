@@ -39,7 +39,7 @@ def test_dense_panel_counts_and_totals(inputs):
 
 def test_window_features_of_one_card(inputs):
     lines, _, _ = inputs
-    p = panel.dense_panel(lines, ["card_no"], with_counts=False)
+    p = panel.dense_panel(lines, ["card_no"], counts=())
     f = features.time_features(p, ["card_no"]).where("card_no = '001'")
     got = {r["month"].month: r for r in f.collect()}
     expected = {
@@ -75,7 +75,7 @@ def test_household_profile(inputs):
 
 def test_five_months_give_no_training_rows(inputs):
     lines, cards, members = inputs
-    p = panel.dense_panel(lines, ["card_no"], with_counts=False)
+    p = panel.dense_panel(lines, ["card_no"], counts=())
     ft = features.feature_table(p, ["card_no"], features.household_profile(members), cards)
     rows = modeling.training_rows(ft, features.CARD_FEATURES)
     with pytest.raises(modeling.NoTrainingRows):
@@ -84,7 +84,7 @@ def test_five_months_give_no_training_rows(inputs):
 
 def test_baseline_horizons(inputs):
     lines, _, _ = inputs
-    p = panel.dense_panel(lines, ["card_no"], with_counts=False)
+    p = panel.dense_panel(lines, ["card_no"], counts=())
     feats = features.time_features(p, ["card_no"])
     last_row = modeling.scoring_rows(feats, ["lag_1"]).where("card_no = '001'").first()
     assert last_row["lag_1"] == 30 and last_row["prediction_month"] == "2025-06"
@@ -96,7 +96,7 @@ def test_baseline_horizons(inputs):
 
 def test_cold_start_tiers(inputs):
     lines, cards, members = inputs
-    p = panel.dense_panel(lines, ["card_no"], with_counts=False)
+    p = panel.dense_panel(lines, ["card_no"], counts=())
     demo = features.attach_demographics(p, features.household_profile(members), cards)
     est = rows_by(analysis.cold_start_estimate(cards, lines, demo), "card_no")
     assert set(est) == {"004", "005", "006"}
@@ -107,7 +107,7 @@ def test_cold_start_tiers(inputs):
 
 def test_inactive_boundary(inputs):
     lines, _, _ = inputs
-    p = panel.dense_panel(lines, ["card_no"], with_counts=False)
+    p = panel.dense_panel(lines, ["card_no"], counts=())
     out = analysis.inactive_cards(p, 3).collect()
     assert [(r["card_no"], r["last_active_month"], r["months_inactive"]) for r in out] == [
         ("002", dt.date(2025, 2, 1), 3)]

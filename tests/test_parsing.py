@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import encode_card_type
-from demandcast.functions.parsing import parse_number
+from demandcast.functions.parsing import card_key, clean_key, parse_number, shop_id
 from demandcast.sources.ingest import typed_transactions
 from demandcast.sources.tables import read_raw
 from tests import fixture as fx
@@ -53,14 +53,10 @@ def test_csv_binds_by_name(spark, tmp_path):
     assert (row["card_no"], row["CARD_TYPE"], row["NO_OF_MEMBERS"]) == ("0012", "PH", "4.0")
 
 
-def test_key_normalisation_is_opt_in(spark):
-    from demandcast.sources.ingest import normalize_keys
-
-    df = spark.createDataFrame([("0012", "12345.0"), ("12", "77"), (None, None)], "card_no string, home_fps string")
-    same = normalize_keys(df, ["card_no", "home_fps"]).collect()
-    assert [tuple(r) for r in same] == [("0012", "12345.0"), ("12", "77"), (None, None)]
-    stripped = normalize_keys(df, ["card_no", "home_fps"], strip_leading_zeros=True, strip_decimal_suffix=True)
-    assert [tuple(r) for r in stripped.collect()] == [("12", "12345"), ("12", "77"), (None, None)]
+def test_spellings_of_a_key(spark):
+    df = spark.createDataFrame([("0012", "12345.0"), (" 12\t", " ph"), ("0", " "), (None, None)], "a string, b string")
+    rows = df.select(card_key("a"), shop_id("b"), clean_key("b")).collect()
+    assert [tuple(r) for r in rows] == [("12", "12345", "12345"), ("12", " ph", "PH"), ("", " ", None), (None, None, None)]
 
 
 def test_commodity_labels(spark):

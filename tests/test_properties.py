@@ -63,7 +63,7 @@ def test_features_never_see_the_future(spark, rows, new_qty):
                for t, c, m, q, code in rows]
 
     def feats(rs):
-        p = panel.dense_panel(typed_transactions(raw(spark, rs)), ["card_no"], with_counts=False)
+        p = panel.dense_panel(typed_transactions(raw(spark, rs)), ["card_no"], counts=())
         return features.time_features(p, ["card_no"]).select("card_no", "month", *features.TIME_FEATURES)
 
     a, b = feats(rows), feats(changed)
