@@ -27,6 +27,9 @@ MARK = b"IDS1"
 #: Ids after which a frame is closed.
 FRAME_IDS = 1_000_000
 
+#: Most frames in a file, as a reader takes in a whole file at once.
+FILE_FRAMES = 32
+
 END_ID = 1
 
 
@@ -72,18 +75,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     """
     end = end_id.to_bytes(4, "little")
 
-    def encode():
-        encoder = shared_word_encoder(tokenizer)
-        return lambda row: [(row["doc_id"], encoder.encode(row["text"]) + end)]
-
-    def join(batches):
+    def write(batches):
         import pyarrow as pa
 
+        encoder = shared_word_encoder(tokenizer)
         held, n = [], 0
         for batch in batches:
-            for key, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                held.append((key, ids))
-                n += len(ids) // 4
+            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                held.append((key, encoder.encode(text) + end))
+                n += len(held[-1][1]) // 4
                 if n >= FRAME_IDS:
                     yield pa.RecordBatch.from_pydict({"frame": [frame(held)]})
                     held, n = [], 0
@@ -91,9 +91,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             yield pa.RecordBatch.from_pydict({"frame": [frame(held)]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ids = map_rows(ordered, encode, "doc_id long, ids binary")
     # the text writer copies the bytes of each row and adds the line feed, on any file system that Spark reaches
-    ids.mapInArrow(join, "frame binary").select(F.col("frame").cast("string")).write.text(path)
+    frames = ordered.mapInArrow(write, "frame binary").select(F.col("frame").cast("string"))
+    frames.write.option("maxRecordsPerFile", FILE_FRAMES).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
