@@ -650,6 +650,16 @@ def stream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time features of every card and month, kept current by a restartable stream over the folder's lines."""
+    from demandcast.streaming.card_features import card_features_stream
+
+    source, root = _stream(spark, data_dir, "card_features")
+    query, table = card_features_stream(spark, source, root, f"{root}/progress")
+    query.awaitTermination()
+    return table.read(spark)
+
+
 def stream_shop_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected and remaining part of each shop's forecast, kept by a restartable stream over the folder's lines."""
     from demandcast.streaming.drawdown import drawdown_stream, read_drawdown
