@@ -75,7 +75,7 @@ def panel_months(lines: DataFrame) -> DataFrame:
 
 
 def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), counts: Sequence[str] = tuple(COUNTS),
-                extra_months: int = 0) -> DataFrame:
+                extra_months: int = 0, extra: dict[str, Column] | None = None) -> DataFrame:
     """Every entity in every month of the global range, missing months filled with zero.
 
     Entities are the observed non-null key combinations.  Months span all lines with a month, so months before
@@ -84,12 +84,15 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), counts: Se
 
     Columns: keys, ``month``, ``total_qty`` and the chosen ``counts``.  Leave out those that are not needed: each
     distinct count expands the input rows before the shuffle.  ``extra_months`` appends that many zero-filled months after the last
-    observed one (rows to be forecast, whose features then end at the last observed month).
+    observed one (rows to be forecast, whose features then end at the last observed month).  ``extra`` names further
+    aggregates of an entity's lines in a month, NULL in months without lines.
     """
     keys = list(keys)
     month = F.col("allotment_yearmonth")
     agg = [F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty"), *(F.count_distinct(COUNTS[c]).alias(c) for c in counts)]
-    measures = ["total_qty", *counts]
+    extra = extra or {}
+    agg += [column.alias(name) for name, column in extra.items()]
+    measures = ["total_qty", *counts, *extra]
     # (keys, month) totals; a NULL month keeps entities whose lines all lack a month.
     observed = lines.where(_all_not_null(keys)).groupBy(*keys, month.alias(MONTH)).agg(*agg)
     per_entity = observed.groupBy(*keys).agg(
@@ -105,7 +108,7 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), counts: Se
 
     def fill(m: Column) -> Column:
         seen = F.col("_history")[m]
-        return F.struct(m.alias(MONTH), *[F.coalesce(seen[c], zero.get(c, F.lit(0).cast("bigint"))).alias(c) for c in measures])
+        return F.struct(m.alias(MONTH), *[(seen[c] if c in extra else F.coalesce(seen[c], zero.get(c, F.lit(0).cast("bigint")))).alias(c) for c in measures])
 
     months = F.sequence(F.col("first_month"), F.col("last_month"), F.expr("INTERVAL 1 MONTH"))
     return per_entity.crossJoin(bounds).select(*keys, F.inline(F.transform(months, fill)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.codes import encode_card_type as encode_type
 from demandcast.functions.parsing import shop_id
-from demandcast.operators import analysis, approx, audits, features, modeling, panel, planning, report
+from demandcast.operators import analysis, approx, audits, features, levels, modeling, panel, planning, report
 from demandcast.operators.features import CARD_FEATURES, MONTH
 from demandcast.operators.features import household_profile as build_household_profile
 from demandcast.plans.backtest import backtest
@@ -705,6 +705,30 @@ def commodity_supply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.commodity_supply_plan(forecast_store.latest_run(i.saved, "card"), i.lines)
 
 
+def rollup_forecast_any_level(spark: SparkSession, data_dir: str, level: str = "card",
+                              target=("card_category", "COMMODITY_CODE")) -> DataFrame:
+    """The newest forecast of a level moved to any columns of the lines, its total conserved."""
+    i = Inputs(spark, data_dir)
+    return levels.split_forecast(forecast_store.latest_run(i.saved, level), forecast_store.LEVEL_KEYS[level], i.lines, target)
+
+
+def reconcile_forecast_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shop x commodity plan that agrees with the card, shop and commodity forecasts of the month."""
+    i = Inputs(spark, data_dir)
+    return levels.reconcile_levels(i.saved, i.lines, dataset_path(spark, data_dir, "reconciled_forecast"))
+
+
+def stock_plan_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each past month's stock plan would have missed what the shops handed out."""
+    return planning.stock_plan_backtest(Inputs(spark, data_dir).lines)
+
+
+def card_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose type on the lines of both years changes, period by period, against their registered type."""
+    i = Inputs(spark, data_dir)
+    return planning.card_type_drift(i.raw("ration_cards"), i.raw("ration_txn"), i.raw("later_txn"))
+
+
 def shop_capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's forecast of each shop against the most it ever handed out in a month."""
     i = Inputs(spark, data_dir)

@@ -27,6 +27,16 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("COMMODITY_CODE", "int"),
         ("qty", "string"),
     ],
+    "later_txn": [
+        ("TXN_NO", "bigint"),
+        ("card_no", "string"),
+        ("TXNDATETIME2", "timestamp_ntz"),
+        ("home_fps", "string"),
+        ("card_category", "string"),
+        ("ALLOTMENT_MONTH", "timestamp_ntz"),
+        ("COMMODITY_CODE", "int"),
+        ("qty", "string"),
+    ],
     "ration_cards": [
         ("card_no", "string"),
         ("FAMILY_HEAD_ENG", "string"),

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("ration_txn", "ration_cards", "card_members", "saved_forecasts", "code_labels")
+TABLES = ("ration_txn", "later_txn", "ration_cards", "card_members", "saved_forecasts", "code_labels")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
