@@ -484,7 +484,7 @@ def save_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     master = _master(i).persist()
     try:
         return report_store.write_views(build_views(master, i.lines), dataset_path(spark, data_dir, "report_views"),
-                                        report_store.unused_report_id(spark, dataset_path(spark, data_dir, "report_views")))
+                                        report_store.claimed_report_id(spark, dataset_path(spark, data_dir, "report_views")))
     finally:
         master.unpersist()
 

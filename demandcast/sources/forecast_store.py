@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.sources.storage import exists
+from demandcast.sources.storage import claim_stamp, exists
 from demandcast.sources.tables import RAW_SCHEMAS, struct_type
 
 log = logging.getLogger("demandcast.store")
@@ -39,12 +39,6 @@ class StoreMismatch(RuntimeError):
     """Raised when a run read back has a different row count from what was written."""
 
 
-def new_run_id(now: _dt.datetime | None = None) -> int:
-    """Run stamp ``yyyyMMddHHmmss`` of the current time."""
-    now = now or _dt.datetime.now()
-    return int(now.strftime("%Y%m%d%H%M%S"))
-
-
 def as_store_rows(forecast: DataFrame, level: str, run_id: int,
                   created_at: _dt.datetime | None = None) -> DataFrame:
     """A level's forecast (its keys, ``predicted_qty_kg``, ``prediction_month``) in the store's columns."""
@@ -98,21 +92,9 @@ def write_runs(rows: DataFrame, path: str, verify: bool = True) -> DataFrame:
     return stored
 
 
-def stored_run_ids(spark: SparkSession, path: str, level: str) -> set[int]:
-    """Run ids already stored for a level (read from the partition folders, no data files scanned)."""
-    if not exists(spark, path):
-        return set()
-    runs = read_store(spark, path).where(F.col("level") == level).select("run_id").distinct()
-    return {r[0] for r in runs.collect()}
-
-
-def unused_run_id(spark: SparkSession, path: str, level: str) -> int:
-    """A fresh ``yyyyMMddHHmmss`` run id; a second run within the same second takes the next free second."""
-    taken = stored_run_ids(spark, path, level)
-    stamp = _dt.datetime.now().replace(microsecond=0)
-    while new_run_id(stamp) in taken:
-        stamp += _dt.timedelta(seconds=1)
-    return new_run_id(stamp)
+def claimed_run_id(spark: SparkSession, path: str, level: str) -> int:
+    """A fresh run id of a level, which no other job gets: what starts in the same second takes the next free one."""
+    return claim_stamp(spark, f"{path}-claims/{level}", lambda run_id: exists(spark, f"{path}/level={level}/run_id={run_id}"))
 
 
 def save_forecast(forecast: DataFrame, level: str, path: str, run_id: int | None = None) -> tuple[int, DataFrame]:
@@ -121,7 +103,7 @@ def save_forecast(forecast: DataFrame, level: str, path: str, run_id: int | None
     Without ``run_id`` a fresh id is chosen, so a new run never replaces an earlier one; passing the id of a
     stored run replaces that run (a rerun after a stop).
     """
-    run_id = run_id or unused_run_id(forecast.sparkSession, path, level)
+    run_id = run_id or claimed_run_id(forecast.sparkSession, path, level)
     stored = write_runs(as_store_rows(forecast, level, run_id), path)
     run = stored.where((F.col("level") == level) & (F.col("run_id") == run_id))
     return run_id, run

@@ -7,10 +7,12 @@ neither; it gets a temporary folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file and tell whether this call did: of several jobs that try at once, only one succeeds."""
+    place, files = _file_system(spark, path)
+    if files.exists(place):
+        return False
+    files.mkdirs(place.getParent())
+    try:
+        if files.getScheme() == "file":  # Hadoop's local file system looks first and creates then
+            with open(place.toUri().getPath(), "x"):
+                pass
+        else:
+            files.create(place, False).close()
+    except Exception:
+        if files.exists(place):
+            return False
+        raise
+    return True
+
+
+def claim_stamp(spark: SparkSession, claims: str, taken: Callable[[int], bool]) -> int:
+    """A ``yyyyMMddHHmmss`` stamp from now on that is not ``taken`` and that no other job gets from ``claims``."""
+    moment = dt.datetime.now().replace(microsecond=0)
+    while taken(stamp := int(moment.strftime("%Y%m%d%H%M%S"))) or not claim(spark, f"{claims}/{stamp}"):
+        moment += dt.timedelta(seconds=1)
+    return stamp
+
+
 def kept(df: DataFrame, path: str) -> DataFrame:
     """Write a job's result to its lasting place, replacing the previous one, and read it back."""
     df.write.mode("overwrite").parquet(path)

@@ -1,6 +1,7 @@
 """Forecast-run store and report-view store."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,16 @@ def test_new_runs_never_replace_each_other(spark, tmp_path):
     assert forecast_store.read_store(spark, path).count() == 8
 
 
+def test_jobs_of_one_second_keep_all_their_runs(spark, tmp_path):
+    path, forecast = str(tmp_path / "runs"), fx.forecast(spark).persist()
+    with ThreadPoolExecutor(6) as pool:
+        ids = list(pool.map(lambda _: forecast_store.save_forecast(forecast, "card", path)[0], range(6)))
+        reports = list(pool.map(lambda _: report_store.claimed_report_id(spark, path), range(6)))
+    assert len(set(ids)) == len(set(reports)) == 6
+    counts = forecast_store.read_store(spark, path).groupBy("run_id").count().collect()
+    assert {r["run_id"]: r["count"] for r in counts} == dict.fromkeys(ids, 4)
+
+
 def test_report_views_as_csv(spark, tmp_path):
     views = {"a": fx.forecast(spark)}
     listing = report_store.write_views(views, str(tmp_path), 9, fmt="csv").first()
