@@ -94,6 +94,18 @@ def kept(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders and files directly under ``path``; none if it doesn't exist."""
+    place, files = _file_system(spark, path)
+    return [f"{path}/{found.getPath().getName()}" for found in files.listStatus(place)] if files.exists(place) else []
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder; only for what the caller has made itself in the same run."""
+    place, files = _file_system(spark, path)
+    files.delete(place, True)
+
+
 class ScratchTable:
     """An intermediate table written once to a folder of its own, which ``remove`` deletes when the job is done."""
 
@@ -105,5 +117,4 @@ class ScratchTable:
         self.rows = self._spark.read.schema(df.schema).parquet(self._path).select(df.columns)
 
     def remove(self) -> None:
-        place, files = _file_system(self._spark, self._path)
-        files.delete(place, True)
+        delete(self._spark, self._path)

@@ -5,6 +5,9 @@ The typed line table is laid out ``batch_id=<n>/month=<first of month>/bucket=<c
 * ``batch_id`` makes every micro-batch's write idempotent (a replay overwrites its own folder);
 * ``month`` and ``bucket`` let the incremental monthly tables re-read only the (month, card bucket)
   partitions a batch touched, however old the month (late lines are accepted without a watermark).
+
+:mod:`demandcast.streaming.merging` writes all batches up to some number to one folder with few files. Its name carries
+that number, and it counts from the moment its write is complete; readers then take those batches from there.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.sources.ingest import typed_transactions, unparsable_count
+from demandcast.sources.storage import exists, folders
 from demandcast.sources.tables import bind_by_name, struct_type
 
 log = logging.getLogger("demandcast.streaming")
@@ -54,7 +58,10 @@ class LineTable:
 
     def __init__(self, path: str, buckets: int = DEFAULT_BUCKETS):
         self.path = path
+        self.merged_path = f"{path}-merged"
         self.buckets = buckets
+        # folders that this object wrote, from batch number or merged folder
+        self.written: dict[int | str, str] = {}
 
     def typed(self, raw_batch: DataFrame) -> DataFrame:
         t = typed_transactions(raw_batch).select(*STREAM_LINE_COLUMNS)
@@ -75,8 +82,17 @@ class LineTable:
         typed = self.typed(raw)
         (typed.hint("rebalance", F.col("month"), F.col("bucket"))
          .write.mode("overwrite").partitionBy("month", "bucket").parquet(target))
+        self.written[batch_id] = target
         return raw
 
+    def merged(self, spark: SparkSession) -> tuple[int, str] | None:
+        """The last batch of the newest merged folder, and the folder; None if there is none yet."""
+        found = []
+        for folder in folders(spark, self.merged_path):
+            if exists(spark, f"{folder}/_SUCCESS"):
+                found.append((int(os.path.basename(folder).split("-")[1]), folder))
+        return max(found, default=None)
+
     def schema(self) -> str:
         return (
             "TXN_NO bigint, card_no string, TXNDATETIME2 timestamp_ntz, home_fps string, card_category string, "
@@ -84,8 +100,13 @@ class LineTable:
             "batch_id bigint, month date, bucket int")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All stored lines (with their batch, month and bucket partition columns)."""
-        return spark.read.schema(self.schema()).parquet(self.path)
+        """All stored lines, with their batch, month and bucket."""
+        batches, merged = spark.read.schema(self.schema()).parquet(self.path), self.merged(spark)
+        if merged is None:
+            return batches
+        last, folder = merged
+        rows = spark.read.schema(self.schema()).parquet(folder).select(batches.columns)
+        return rows.union(batches.where(F.col("batch_id") > last))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The typed line table as the batch job would produce it (partition columns dropped)."""
@@ -94,9 +115,9 @@ class LineTable:
 
 def ingest_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                   max_files_per_trigger: int | None = None,
-                  buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
+                  buckets: int = DEFAULT_BUCKETS, available_now: bool = True, table: LineTable | None = None):
     """Start the ingestion stream; returns the running query (``available_now`` stops it when caught up)."""
-    table = LineTable(table_path, buckets)
+    table = table or LineTable(table_path, buckets)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id).unpersist()
