@@ -72,9 +72,7 @@ def reconcile_levels(saved: DataFrame, lines: DataFrame, path: str) -> DataFrame
     names = [f"start_{k}" for k in range(len(totals))]
     pairs = pairs.toDF("home_fps", *names)
     start = [(F.coalesce(n, F.lit(0.0)) + LEAST_START).alias(n) for n in names]
-    table = ScratchTable(shops.join(pairs, "home_fps", "left").select("home_fps", "total", *start), "shop_totals")
-    try:
-        rows = table.rows
+    with ScratchTable(shops.join(pairs, "home_fps", "left").select("home_fps", "total", *start), "shop_totals") as rows:
         whole = rows.agg(F.sum("total")).first()[0] or 0.0
         goals = [t * whole / sum(t for _, t in totals) for _, t in totals]
         factors = [1.0 if goal else 0.0 for goal in goals]
@@ -91,5 +89,3 @@ def reconcile_levels(saved: DataFrame, lines: DataFrame, path: str) -> DataFrame
         plan = rows.select("home_fps", F.inline(F.array(*(
             F.struct(F.lit(code).alias("COMMODITY_CODE"), (per_shop * s).alias(QTY)) for (code, _), s in zip(totals, scaled)))))
         return kept(plan.withColumn("prediction_month", F.lit(month)), path)
-    finally:
-        table.remove()

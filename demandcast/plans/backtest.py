@@ -35,9 +35,7 @@ def backtest(features: DataFrame, feature_cols: Sequence[str], model_type: str =
     fit reads the months it may see.  What reaches the driver is one row of metrics per month.
     """
     complete = training_rows(features, feature_cols)
-    table = ScratchTable(complete, "backtest", partition_by=MONTH)
-    try:
-        rows = table.rows
+    with ScratchTable(complete, "backtest", partition_by=MONTH) as rows:
         sizes = {r[0]: r[1] for r in rows.groupBy(MONTH).count().orderBy(MONTH).collect()}
         if len(sizes) < 2:
             raise NoTrainingRows(f"a backtest needs two months with complete feature rows; there are {len(sizes)}")
@@ -52,8 +50,6 @@ def backtest(features: DataFrame, feature_cols: Sequence[str], model_type: str =
         naive = {(r.month, r.method): r for r in baseline_metrics(rows, by=(MONTH,)).collect()}
         with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
             models = list(pool.map(fit, months[1:]))
-    finally:
-        table.remove()
     out = []
     for k, month in enumerate(months[1:], 1):
         baselines = [naive[month, method][m] for method in ("last_value", "rolling_mean") for m in ("MAE", "RMSE")]

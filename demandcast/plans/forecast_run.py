@@ -23,7 +23,6 @@ from demandcast.operators.features import MODEL_LAGS, QTY, feature_columns, feat
 from demandcast.operators.modeling import (
     SETTINGS,
     FittedModel,
-    baseline_metrics,
     fit_model,
     holdout_metrics,
     importance_table,
@@ -152,19 +151,6 @@ def forecast_level(lines: DataFrame, level: str = "card", members: DataFrame | N
     return run
 
 
-def compare_models(lines: DataFrame, members: DataFrame, cards: DataFrame,
-                   model_types=("gradient_boosting", "random_forest", "linear")) -> DataFrame:
-    """Holdout metrics of each learner and both naive baselines at card level, one row per model."""
-    feats, cols = level_features(lines, "card", members, cards)
-    train, test = split_rows(on_disk(feats).rows, cols)
-    out = baseline_metrics(test).withColumnRenamed("method", "model")
-    for mt in model_types:
-        model = fit_model(train, cols, mt)
-        row = holdout_metrics(model, test).select(F.lit(mt).alias("model"), "MAE", "RMSE", "MAPE", "R2")
-        out = row.unionByName(out)
-    return out.select("model", "MAE", "RMSE", "MAPE", "R2")
-
-
 class NotTrainedError(RuntimeError):
     """Raised when a forecast or importance is asked of a forecaster that has not been trained."""
 

@@ -8,6 +8,8 @@ write and return it as read back).  Jobs that store results write below the sess
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from demandcast.operators import analysis, approx, audits, features, levels, mod
 from demandcast.operators.features import CARD_FEATURES, MONTH
 from demandcast.operators.features import household_profile as build_household_profile
 from demandcast.plans.backtest import backtest
+from demandcast.plans import model_choice
 from demandcast.plans.forecast_run import (
     Forecaster,
-    compare_models,
     fitted_model,
     forecast_level,
     level_features,
@@ -29,8 +31,9 @@ from demandcast.plans.forecast_run import (
     with_clean_keys,
 )
 from demandcast.plans.inputs import Inputs
+from demandcast.plans.ranges import forecast_ranges
 from demandcast.sources import forecast_store, ingest, report_store
-from demandcast.sources.storage import dataset_path, kept, new_scratch_path
+from demandcast.sources.storage import ScratchTable, dataset_path, kept
 
 log = logging.getLogger("demandcast.jobs")
 
@@ -185,18 +188,20 @@ def _card_features(i: Inputs) -> DataFrame:
     return feats
 
 
+def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card, month and quantity of the rows with every feature, written so that the check for rows doesn't build them twice."""
+    rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES).select("card_no", MONTH, "total_qty")
+    return modeling.require_rows(kept(rows, dataset_path(spark, data_dir, "complete_rows")))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card-level feature rows with every feature present; fails when none qualify."""
-    rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
-    # Materialised once, so the emptiness check and the result do not each re-run the feature plan.
-    return modeling.require_rows(on_disk(rows.select("card_no", MONTH, "total_qty")).rows)
+    return _complete_rows(spark, data_dir)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows split by time: the latest month is the holdout."""
-    rows = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
-    rows = modeling.require_rows(on_disk(rows.select("card_no", MONTH, "total_qty")).rows)
-    return modeling.temporal_split(rows).select("card_no", MONTH, "total_qty", "split")
+    return modeling.temporal_split(_complete_rows(spark, data_dir)).select("card_no", MONTH, "total_qty", "split")
 
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,25 +222,37 @@ def baseline_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.next_month_baselines(_card_panel(i), bounds=panel.month_bounds(i.lines))
 
 
+def _few_rows(df: DataFrame) -> DataFrame:
+    """A result of a few rows, such as metrics, that no longer depends on tables of the job."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def _baseline_accuracy(features: DataFrame, columns: list[str]) -> DataFrame:
+    """Holdout accuracy of both baselines; of the complete rows only what they need is stored."""
+    needed = modeling.training_rows(features, columns).select(MONTH, "total_qty", *modeling.BASELINE_SOURCE.values())
+    with ScratchTable(needed, "baseline_rows") as rows:
+        _, test = split_rows(rows, list(modeling.BASELINE_SOURCE.values()))
+        return _few_rows(modeling.baseline_metrics(test))
+
+
 def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the last-value and rolling-mean baselines at card level."""
-    i = Inputs(spark, data_dir)
-    # Materialised once: the emptiness checks, the holdout month and the metrics all read the same table.
-    _, test = split_rows(on_disk(_card_features(i)).rows, CARD_FEATURES)
-    return modeling.baseline_metrics(test)
+    return _baseline_accuracy(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
 
 
-def _card_split(i: Inputs):
-    feats = on_disk(_card_features(i)).rows
-    return split_rows(feats, CARD_FEATURES)
+@contextmanager
+def _card_split(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Training and holdout rows at card level, stored until the context ends."""
+    complete = modeling.training_rows(_card_features(Inputs(spark, data_dir)), CARD_FEATURES)
+    with ScratchTable(complete, "features") as rows:
+        yield split_rows(rows, CARD_FEATURES)
 
 
 def _train_metrics(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    train, test = _card_split(Inputs(spark, data_dir))
-    model = fitted_model(train, CARD_FEATURES, model_type, dataset_path(spark, data_dir, "models"))
-    counts = train.agg(F.count(F.lit(1)).alias("num_train")).crossJoin(
-        test.agg(F.count(F.lit(1)).alias("num_test")))
-    return modeling.holdout_metrics(model, test).crossJoin(counts)
+    with _card_split(spark, data_dir) as (train, test):
+        model = fitted_model(train, CARD_FEATURES, model_type, dataset_path(spark, data_dir, "models"))
+        counts = train.agg(F.count(F.lit(1)).alias("num_train")).crossJoin(test.agg(F.count(F.lit(1)).alias("num_test")))
+        return _few_rows(modeling.holdout_metrics(model, test).crossJoin(counts))
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,33 +267,38 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge regression on standardised card-level features; its coefficients and intercept."""
-    train, _ = _card_split(Inputs(spark, data_dir))
-    model = modeling.fit_ridge(train, CARD_FEATURES)
-    return modeling.ridge_coefficients(model, train)
+    with _card_split(spark, data_dir) as (train, _):
+        return modeling.ridge_coefficients(modeling.fit_ridge(train, CARD_FEATURES), train)
 
 
 def predict_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card forecasts of the fitted ridge model, clipped at zero."""
     i = Inputs(spark, data_dir)
-    feats = on_disk(_card_features(i)).rows
-    train, _ = split_rows(feats, CARD_FEATURES)
-    model = modeling.fit_ridge(train, CARD_FEATURES)
-    scored = model.predict(modeling.scoring_rows(feats, CARD_FEATURES, bounds=panel.month_bounds(i.lines)))
-    return scored.select("card_no", modeling.clip_at_zero("prediction").alias("predicted_qty_kg"),
-                         "prediction_month")
+    with on_disk(_card_features(i)) as feats:
+        train, _ = split_rows(feats, CARD_FEATURES)
+        scored = modeling.fit_ridge(train, CARD_FEATURES).predict(
+            modeling.scoring_rows(feats, CARD_FEATURES, bounds=panel.month_bounds(i.lines)))
+        forecast = scored.select("card_no", modeling.clip_at_zero("prediction").alias("predicted_qty_kg"), "prediction_month")
+        return kept(forecast, dataset_path(spark, data_dir, "ridge_forecast"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking of the 25 card-level features in the boosted model, fitted only if none is kept for this data."""
-    train, _ = _card_split(Inputs(spark, data_dir))
-    model = fitted_model(train, CARD_FEATURES, "gradient_boosting", dataset_path(spark, data_dir, "models"))
-    return modeling.importance_table(model)
+    with _card_split(spark, data_dir) as (train, _):
+        return modeling.importance_table(
+            fitted_model(train, CARD_FEATURES, "gradient_boosting", dataset_path(spark, data_dir, "models")))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of each learner and both baselines at card level, to choose a model."""
+    with _card_split(spark, data_dir) as (train, test):
+        return _few_rows(model_choice.compared(train, test, CARD_FEATURES, dataset_path(spark, data_dir, "models")))
+
+
+def feature_effects_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each learner's error grows when one feature's values are shuffled."""
     i = Inputs(spark, data_dir)
-    return compare_models(i.lines, i.members, i.cards)
+    return model_choice.effects_by_model(i.lines, i.members, i.cards, dataset_path(spark, data_dir, "models"))
 
 
 # ---------------------------------------------------------------- whole forecasting runs
@@ -331,6 +353,19 @@ def shop_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(*level_features(lines, "fps"))
 
 
+def forecast_shop_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecast of each shop with a range that should hold the demand nine times out of ten."""
+    lines = Inputs(spark, data_dir).lines.withColumn("home_fps", shop_id("home_fps"))
+    return forecast_ranges(lines, "fps", dataset_path(spark, data_dir, "shop_ranges"))
+
+
+def forecast_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card forecasts for the month after the data by the model most accurate on the holdout, fitted anew on all months."""
+    i = Inputs(spark, data_dir)
+    return model_choice.forecast_with_best(
+        i.lines, i.members, i.cards, dataset_path(spark, data_dir, "models"), dataset_path(spark, data_dir, "forecast_runs"))
+
+
 # ---------------------------------------------------------------- forecast store
 
 
@@ -674,7 +709,7 @@ def stream_shop_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outreach list: cards by months since their last collection and by their share of active months."""
-    return planning.card_churn_risk(Inputs(spark, data_dir).lines)
+    return planning.card_churn_risk(Inputs(spark, data_dir).lines, dataset_path(spark, data_dir, "churn_risk"))
 
 
 def card_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -684,18 +719,19 @@ def card_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned collection lines, written next to the quarantined ones; logs what was repaired and left out."""
+    """Cleaned collection lines, written next to the quarantined ones, where later jobs find both.
+
+    Logs how many lines were repaired, dropped as repeats and quarantined.
+    """
     i = Inputs(spark, data_dir)
     raw = i.raw("ration_txn")
     seen = Observation()
     clean, quarantined = planning.repair_lines(raw, i.raw("ration_cards"), seen)
-    paths = [new_scratch_path(spark, name) for name in ("repaired_lines", "quarantined_lines")]
-    clean.write.parquet(paths[0])
-    quarantined.write.parquet(paths[1])
-    clean, quarantined = (spark.read.parquet(path) for path in paths)
-    lines, kept, bad = raw.count(), clean.count(), quarantined.count()
+    clean = kept(clean, dataset_path(spark, data_dir, "repaired", "lines"))
+    quarantined = kept(quarantined, dataset_path(spark, data_dir, "repaired", "quarantined"))
+    lines, good, bad = raw.count(), clean.count(), quarantined.count()
     log.info("%d lines: %d repaired, %d dropped as repeats, %d quarantined", lines, seen.get["repaired"],
-             lines - kept - bad, bad)
+             lines - good - bad, bad)
     return clean
 
 
@@ -775,9 +811,7 @@ def level_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         household = level in ("card", "card_commodity")
         feats, cols = level_features(i.lines, level, i.members if household else None,
                                      i.cards if household else None)
-        _, test = split_rows(on_disk(feats).rows, cols)
-        rows = modeling.baseline_metrics(test).select(F.lit(level).alias("level"), "method", "MAE", "RMSE",
-                                                      "MAPE", "R2")
+        rows = _baseline_accuracy(feats, cols).select(F.lit(level).alias("level"), "method", "MAE", "RMSE", "MAPE", "R2")
         out = rows if out is None else out.unionByName(rows)
     return out
 

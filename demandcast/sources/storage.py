@@ -107,7 +107,10 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 class ScratchTable:
-    """An intermediate table written once to a folder of its own, which ``remove`` deletes when the job is done."""
+    """An intermediate table written once to a folder of its own, which ``remove`` deletes when the job is done.
+
+    As a context it gives its rows and removes itself at the end: ``with ScratchTable(df, "name") as rows: ...``
+    """
 
     def __init__(self, df: DataFrame, name: str, partition_by: str | None = None):
         self._spark = df.sparkSession
@@ -116,5 +119,11 @@ class ScratchTable:
         writer.parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path).select(df.columns)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
     def remove(self) -> None:
         delete(self._spark, self._path)

@@ -30,8 +30,8 @@ def raw(spark):
     return spark.createDataFrame(rows, raw_lines(spark, []).schema)
 
 
-def test_churn_ranks_cards_whatever_their_spelling(raw):
-    rows = [tuple(r) for r in planning.card_churn_risk(typed_transactions(raw)).orderBy("rank").collect()]
+def test_churn_ranks_cards_whatever_their_spelling(raw, tmp_path):
+    rows = [tuple(r) for r in planning.card_churn_risk(typed_transactions(raw), str(tmp_path / "risk")).orderBy("rank").collect()]
     assert rows == [(1, "001", dt.date(2025, 2, 1), 2, 0.5), (2, "22", dt.date(2025, 4, 1), 0, 0.25)]
 
 
