@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import regression_metrics
 from demandcast.functions.parsing import month_index, year_month_label
 from demandcast.operators.panel import MONTH, month_bounds
 from demandcast.operators.report import card_type_map
+from demandcast.sources.storage import ScratchTable
+
+log = logging.getLogger("demandcast.analysis")
 
 QTY = "total_qty"
 
@@ -32,44 +36,47 @@ def segment_transactions(lines: DataFrame, cards: DataFrame, segment: str = "A")
     )
 
 
-def segment_card_months(lines: DataFrame, cards: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
+def segment_card_months(lines: DataFrame, cards: DataFrame, segments: Sequence[str] | None = None,
+                        seen: Observation | None = None) -> DataFrame:
     """Per (type, card, ALLOTMENT_MONTH as stored) summed quantity, for cards typed by the card table.
 
+    Once the result has been computed, ``seen`` has the number of ``untyped`` lines.
+
     Lines are summed per (card, month) before the join, so the join moves card-months rather than lines.  A
     NULL month is kept as its own group (its card still counts among the segment's cards).
     """
-    sums = (
-        lines.where(F.col("card_no").isNotNull())
-        .groupBy("card_no", "ALLOTMENT_MONTH")
-        .agg(F.sum("qty").alias("_qty"))
-    )
-    pairs = card_type_map(cards).where(F.col("CARD_TYPE").isNotNull())
-    if segments is not None:
-        pairs = pairs.where(F.col("CARD_TYPE").isin(*segments))
-    return sums.join(pairs, "card_no", "inner").select(
+    sums = lines.groupBy("card_no", "ALLOTMENT_MONTH").agg(F.sum("qty").alias("_qty"), F.count(F.lit(1)).alias("_lines"))
+    typed = sums.join(card_type_map(cards), "card_no", "left")
+    if seen is not None:
+        typed = typed.observe(seen, F.sum(F.when(F.col("CARD_TYPE").isNull(), F.col("_lines"))).alias("untyped"))
+    typed = typed.where(F.col("CARD_TYPE").isNotNull() if segments is None else F.col("CARD_TYPE").isin(*segments))
+    return typed.select(
         "CARD_TYPE", "card_no", "ALLOTMENT_MONTH",
         F.when(F.col("ALLOTMENT_MONTH").isNotNull(), F.coalesce("_qty", F.lit(0.0))).alias("monthly_qty"),
     )
 
 
-def segment_monthly_stats(lines: DataFrame, cards: DataFrame, segment: str = "A",
-                          check: bool = True) -> DataFrame:
+def segment_monthly_stats(lines: DataFrame, cards: DataFrame, segment: str = "A") -> DataFrame:
     """Mean, exact median and sample deviation of per-card monthly totals of one card type, and its cards.
 
-    Monthly totals group by ``ALLOTMENT_MONTH`` as stored.  The median is exact (the midpoint of the two middle
-    values when their number is even) and computed without gathering the values in one task
-    (:func:`exact_median`).  With ``check`` an empty segment raises.
+    Monthly totals group by ``ALLOTMENT_MONTH`` as stored and are stored once.  The median is exact (the midpoint of the
+    two middle values when their number is even) and computed without gathering the values in one task
+    (:func:`exact_median`).  An empty segment raises.  Logs how many lines have no card type.
     """
-    sums = segment_card_months(lines, cards, [segment])
-    if check and sums.isEmpty():
-        raise EmptySegment(f"no collection line has card type {segment!r}")
-    stats = sums.agg(
-        F.avg("monthly_qty").alias("mean_monthly_qty"),
-        F.stddev_samp("monthly_qty").alias("std_monthly_qty"),
-        F.count_distinct("card_no").alias("num_cards"),
-    )
-    med = F.broadcast(exact_median(sums, "monthly_qty").select(F.col("median").alias("median_monthly_qty")))
-    return stats.crossJoin(med).select("mean_monthly_qty", "median_monthly_qty", "std_monthly_qty", "num_cards")
+    seen = Observation()
+    with ScratchTable(segment_card_months(lines, cards, [segment], seen), "segment_months") as sums:
+        log.info("%d lines have no card type", seen.get["untyped"] or 0)
+        stats = sums.agg(
+            F.avg("monthly_qty").alias("mean_monthly_qty"),
+            F.stddev_samp("monthly_qty").alias("std_monthly_qty"),
+            F.count_distinct("card_no").alias("num_cards"),
+        )
+        median = F.broadcast(exact_median(sums, "monthly_qty").select(F.col("median").alias("median_monthly_qty")))
+        found = stats.crossJoin(median).select("mean_monthly_qty", "median_monthly_qty", "std_monthly_qty", "num_cards")
+        row = found.first()
+        if not row.num_cards:
+            raise EmptySegment(f"no collection line has card type {segment!r}")
+        return lines.sparkSession.createDataFrame([row], found.schema)
 
 
 def new_cards(cards: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,27 +85,40 @@ def new_cards(cards: DataFrame, lines: DataFrame) -> DataFrame:
     return cards.select("card_no").distinct().join(seen, "card_no", "left_anti")
 
 
-def profile_mean_table(demographic_panel: DataFrame) -> DataFrame:
-    """Mean panel quantity and row count per observed (card type, household size), zero months included."""
+def card_row_totals(lines: DataFrame, cards: DataFrame) -> DataFrame:
+    """Total quantity of each card with history, per row it has in the card table, and the ``months`` of the range.
+
+    A mean over the gap-free panel is such a total divided by cards times months, so the panel itself is not needed.
+    """
+    dated = F.when(F.col("allotment_yearmonth").isNotNull(), F.col("qty"))
+    totals = lines.where(F.col("card_no").isNotNull()).groupBy("card_no").agg(F.coalesce(F.sum(dated), F.lit(0.0)).alias(QTY))
+    months = month_bounds(lines).select((month_index("last_month") - month_index("first_month") + 1).alias("months"))
+    return totals.join(cards.select("card_no", "CARD_TYPE", "NO_OF_MEMBERS"), "card_no", "left").crossJoin(F.broadcast(months))
+
+
+def profile_mean_table(totals: DataFrame) -> DataFrame:
+    """Mean monthly quantity and panel rows per observed (card type, household size), zero months included.
+
+    ``totals`` come from :func:`card_row_totals`.
+    """
     return (
-        demographic_panel.where(F.col("CARD_TYPE").isNotNull() & F.col("NO_OF_MEMBERS").isNotNull())
+        totals.where(F.col("CARD_TYPE").isNotNull() & F.col("NO_OF_MEMBERS").isNotNull())
         .groupBy("CARD_TYPE", "NO_OF_MEMBERS")
-        .agg(F.avg(QTY).alias("mean_qty"), F.count(F.lit(1)).alias("num_rows"))
+        .agg((F.sum(QTY) / F.sum("months")).alias("mean_qty"), F.sum("months").cast("bigint").alias("num_rows"))
     )
 
 
-def cold_start_estimate(cards: DataFrame, lines: DataFrame, demographic_panel: DataFrame) -> DataFrame:
+def cold_start_estimate(cards: DataFrame, lines: DataFrame) -> DataFrame:
     """Demand estimate for each card row of a card without history.
 
-    Tiers: mean panel quantity of the same (type, size); else of the same type; else of all panel rows.  A NULL
-    type or size matches nothing at its tier.  All three tiers come from one ``rollup`` over the panel (one
-    pass, partial aggregation), and the lookup tables grow with the number of distinct types and sizes, not
-    with cards; the overall mean is one row.
+    Tiers: mean monthly quantity of the same (type, size); else of the same type; else of all cards.  A NULL type or size
+    matches nothing at its tier.  All three tiers come from one ``rollup`` (one pass, partial aggregation), and the lookup
+    tables grow with the number of distinct types and sizes, not with cards; the overall mean is one row.
     """
     fresh = new_cards(cards, lines)
     rows = cards.join(fresh, "card_no", "left_semi").select("card_no", "CARD_TYPE", "NO_OF_MEMBERS")
-    means = demographic_panel.rollup("CARD_TYPE", "NO_OF_MEMBERS").agg(
-        F.avg(QTY).alias("_mean"), F.grouping_id().alias("_level"))
+    means = card_row_totals(lines, cards).rollup("CARD_TYPE", "NO_OF_MEMBERS").agg(
+        (F.sum(QTY) / F.sum("months")).alias("_mean"), F.grouping_id().alias("_level"))
     by_profile = means.where((F.col("_level") == 0) & F.col("CARD_TYPE").isNotNull()
                              & F.col("NO_OF_MEMBERS").isNotNull()).select(
         "CARD_TYPE", "NO_OF_MEMBERS", F.col("_mean").alias("_m_profile"))

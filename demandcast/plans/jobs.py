@@ -546,9 +546,6 @@ def segment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and deviation of type-A per-card monthly totals; logs untyped lines."""
     i = Inputs(spark, data_dir)
-    audit = audits.card_type_audit(i.lines, i.raw("ration_cards"))
-    unmatched = audit.where(F.col("CARD_TYPE").isNull()).agg(F.sum("num_lines")).first()[0] or 0
-    log.info("%d lines have no card type", unmatched)
     return analysis.segment_monthly_stats(i.lines, i.raw("ration_cards"), "A")
 
 
@@ -558,19 +555,16 @@ def new_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.new_cards(i.raw("ration_cards"), i.raw("ration_txn"))
 
 
-def _demographic_panel(i: Inputs) -> DataFrame:
-    return features.attach_demographics(_card_panel(i), build_household_profile(i.members), i.cards)
-
-
 def profile_mean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean panel quantity per card type and household size."""
-    return analysis.profile_mean_table(_demographic_panel(Inputs(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return analysis.profile_mean_table(analysis.card_row_totals(i.lines, i.cards))
 
 
 def cold_start_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand estimates for new cards from similar households."""
     i = Inputs(spark, data_dir)
-    return analysis.cold_start_estimate(i.cards, i.lines, _demographic_panel(i))
+    return analysis.cold_start_estimate(i.cards, i.lines)
 
 
 def complete_card_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,7 +573,7 @@ def complete_card_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = baseline_forecasts(spark, data_dir).where(F.col("method") == "rolling_mean")
     month = F.broadcast(panel.month_bounds(i.lines).select(
         F.date_format(F.add_months("last_month", 1), "yyyy-MM").alias("_pm")))
-    cold = analysis.cold_start_estimate(i.cards, i.lines, _demographic_panel(i)).crossJoin(month).select(
+    cold = analysis.cold_start_estimate(i.cards, i.lines).crossJoin(month).select(
         "card_no", F.col("estimated_qty").alias("predicted_qty_kg"), F.lit("cold_start").alias("source"),
         F.col("_pm").alias("prediction_month"))
     return hist.select("card_no", "predicted_qty_kg", F.lit("history").alias("source"),

@@ -95,10 +95,8 @@ def test_baseline_horizons(inputs):
 
 
 def test_cold_start_tiers(inputs):
-    lines, cards, members = inputs
-    p = panel.dense_panel(lines, ["card_no"], counts=())
-    demo = features.attach_demographics(p, features.household_profile(members), cards)
-    est = rows_by(analysis.cold_start_estimate(cards, lines, demo), "card_no")
+    lines, cards, _ = inputs
+    est = rows_by(analysis.cold_start_estimate(cards, lines), "card_no")
     assert set(est) == {"004", "005", "006"}
     assert est["004"]["estimated_qty"] == pytest.approx(22)
     assert est["005"]["estimated_qty"] == pytest.approx(3)
