@@ -339,12 +339,3 @@ def card_type_labels(cards: DataFrame, labels: DataFrame) -> DataFrame:
     types = cards.select("CARD_TYPE").distinct()
     return types.join(names, types["CARD_TYPE"].eqNullSafe(names["CARD_TYPE"]) & names["CARD_TYPE"].isNotNull(),
                       "left").select(types["CARD_TYPE"], F.coalesce(names["label"], types["CARD_TYPE"]).alias("label"))
-
-
-def commodity_labels(df: DataFrame, labels: DataFrame, column: str = "COMMODITY_CODE") -> DataFrame:
-    """Adds ``commodity_label``: the code table's name of each commodity code, else the code as text."""
-    names = labels.where(F.col("kind") == "commodity").select(F.col("code").alias("_code"),
-                                                              F.col("label").alias("commodity_label"))
-    joined = df.join(F.broadcast(names), F.col(column).cast("string") == F.col("_code"), "left")
-    return joined.withColumn("commodity_label", F.coalesce("commodity_label", F.col(column).cast("string"))).drop(
-        "_code")

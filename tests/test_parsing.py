@@ -57,13 +57,3 @@ def test_spellings_of_a_key(spark):
     df = spark.createDataFrame([("0012", "12345.0"), (" 12\t", " ph"), ("0", " "), (None, None)], "a string, b string")
     rows = df.select(card_key("a"), shop_id("b"), clean_key("b")).collect()
     assert [tuple(r) for r in rows] == [("12", "12345", "12345"), ("12", " ph", "PH"), ("", " ", None), (None, None, None)]
-
-
-def test_commodity_labels(spark):
-    from demandcast.operators.report import commodity_labels
-
-    labels = spark.createDataFrame([("41", "commodity", "Rice"), ("A", "card_type", "Poorest")],
-                                   "code string, kind string, label string")
-    df = spark.createDataFrame([(41,), (99,)], "COMMODITY_CODE int")
-    got = {r[0]: r[1] for r in commodity_labels(df, labels).collect()}
-    assert got == {41: "Rice", 99: "99"}
