@@ -9,12 +9,15 @@ characters at sampled steps; texts of similar length sample mostly the same ones
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.llm.storage import stored
+
 #: Sampled steps, one byte each.
 SAMPLES = 128
 
@@ -24,7 +27,9 @@ PERIOD = 4096
 #: Bytes of text that are walked over together.
 TOGETHER = 8_000_000
 
-BAND = 4
+#: Samples that have to be equal for a comparison.
+BAND = 6
+
 LIKENESS = 0.8
 
 
@@ -122,21 +127,27 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def similar(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
-    """Pairs (doc_id, like_id, likeness) of ``prints`` (doc_id, fingerprint) that are alike.
+    """Links (doc_id, like_id, likeness) among ``prints`` (doc_id, fingerprint) that are alike.
 
-    Documents that share the samples of a band are candidates, and each is compared with the smallest id in the band:
-    groups of copies give a pair per copy, not one for any two of them. Rows without an id are left out, and rows that
-    repeat count once.
+    Documents that share the samples of a band are candidates. In each band value all are compared with the smallest id;
+    those unlike it go on without it, until none is left. So a document is linked with the smallest alike one of every band
+    value that it isn't the first of, and a group of copies gives a link per copy, not one for any two of them. Two
+    fingerprints with a likeness of 0.8 share no band with a probability of 0.002. Rows without an id are left out, and
+    rows that repeat count once.
     """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
         lambda i: F.struct(i.alias("band"), F.substring("fingerprint", i * BAND + 1, F.lit(BAND)).alias("value")),
     )
     rows = prints.where("doc_id is not null").select("doc_id", "fingerprint").distinct()
-    rows = rows.select("doc_id", "fingerprint", F.inline(bands))
-    first = F.min(F.struct("doc_id", "fingerprint")).alias("first")
-    firsts = rows.groupBy("band", "value").agg(first, F.count("*").alias("n")).where("n > 1")
-    pairs = rows.join(firsts, ["band", "value"]).where(F.col("doc_id") > F.col("first.doc_id"))
-    pairs = pairs.select("doc_id", F.col("first.doc_id").alias("like_id"), "fingerprint", F.col("first.fingerprint").alias("other"))
-    found = pairs.distinct().select("doc_id", "like_id", likeness(F.col("fingerprint"), F.col("other")).alias("likeness"))
-    return found.where(F.col("likeness") >= least)
+    left = stored(rows.select("doc_id", "fingerprint", F.inline(bands)), "bands")
+    links = []
+    while not links or not left.isEmpty():
+        first = F.min(F.struct("doc_id", "fingerprint")).alias("first")
+        firsts = left.groupBy("band", "value").agg(first, F.count("*").alias("n")).where("n > 1")
+        met = left.join(firsts, ["band", "value"]).where(F.col("doc_id") > F.col("first.doc_id"))
+        alike = likeness(F.col("fingerprint"), F.col("first.fingerprint")).alias("likeness")
+        met = stored(met.select("doc_id", "fingerprint", "band", "value", F.col("first.doc_id").alias("like_id"), alike), "met")
+        links.append(met.where(F.col("likeness") >= least).select("doc_id", "like_id", "likeness"))
+        left = met.where(F.col("likeness") < least).select(left.columns)
+    return reduce(DataFrame.union, links).distinct()

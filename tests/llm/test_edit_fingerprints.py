@@ -48,3 +48,13 @@ def test_similar_documents_are_linked(spark):
     found = ef.similar(prints.union(prints.limit(1)).withColumn("value", F.lit(1)))
     assert {(r.doc_id, r.like_id) for r in found.collect()} == {(2, 1), (3, 1), (6, 5)}
     assert ef.with_fingerprints(docs.limit(0), {"text": "fingerprint"}).count() == 0
+
+
+def test_an_unlike_document_in_the_band_hides_no_link(spark):
+    def made(start, rest):
+        return bytes(start) * 6 + bytes(rest) * (ef.SAMPLES - 6)
+
+    # all share the first band; 1 is unlike the others, and so are 2 and 3 to 4 and 5
+    prints = {1: made([9], [1]), 2: made([9], [2]), 3: made([9], [2]), 4: made([9], [4]), 5: made([9], [4]), 6: made([8], [7])}
+    rows = spark.createDataFrame(list(prints.items()), "doc_id long, fingerprint binary")
+    assert {tuple(r) for r in ef.similar(rows).collect()} == {(3, 2, 1.0), (5, 4, 1.0)}
