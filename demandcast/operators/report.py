@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.codes import DEFAULT_CARD_TYPE, REPORT_CARD_TYPES, UNKNOWN_SHOP
 from demandcast.functions.metrics import close_to
 from demandcast.functions.parsing import year_month_label
+from demandcast.operators.tasks import small_tasks
 
 QTY = "predicted_qty_kg"
 
@@ -234,7 +235,7 @@ def monthly_history(lines: DataFrame) -> DataFrame:
     most lines is spread over many tasks.
     """
     return (
-        lines.where(F.col("ALLOTMENT_MONTH").isNotNull())
+        small_tasks(lines, "TXN_NO", "card_no").where(F.col("ALLOTMENT_MONTH").isNotNull())
         .groupBy(year_month_label("ALLOTMENT_MONTH").alias("allotment_yearmonth"))
         .agg(
             F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty_kg"),
