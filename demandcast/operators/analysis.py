@@ -13,6 +13,7 @@ from demandcast.functions.metrics import regression_metrics
 from demandcast.functions.parsing import month_index, year_month_label
 from demandcast.operators.panel import MONTH, month_bounds
 from demandcast.operators.report import card_type_map
+from demandcast.operators.tasks import small_tasks
 from demandcast.sources.storage import ScratchTable
 
 log = logging.getLogger("demandcast.analysis")
@@ -188,7 +189,7 @@ def collection_timing(lines: DataFrame) -> DataFrame:
 def shop_month_history(lines: DataFrame) -> DataFrame:
     """Quantity, distinct visits and distinct cards per shop (as written) and allotment month label."""
     return (
-        lines.where(F.col("home_fps").isNotNull() & F.col("ALLOTMENT_MONTH").isNotNull())
+        small_tasks(lines, "TXN_NO", "card_no").where(F.col("home_fps").isNotNull() & F.col("ALLOTMENT_MONTH").isNotNull())
         .groupBy("home_fps", year_month_label("ALLOTMENT_MONTH").alias("allotment_yearmonth"))
         .agg(
             F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty_kg"),

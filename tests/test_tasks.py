@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.operators import report, tasks
+from demandcast.operators import analysis, report, tasks
 
 
 @pytest.fixture
@@ -34,3 +34,7 @@ def test_no_task_gets_many_rows(lines, monkeypatch):
 
 def test_monthly_history(lines, monkeypatch):
     in_small_tasks(report.monthly_history, monkeypatch, lines)
+
+
+def test_shop_month_history(lines, monkeypatch):
+    in_small_tasks(analysis.shop_month_history, monkeypatch, lines)
