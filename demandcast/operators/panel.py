@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.operators.tasks import small_tasks
+
 MONTH = "month"
 # Distinct counts of the panel, with the column that each counts.
 COUNTS = {"num_transactions": "TXN_NO", "num_commodities": "COMMODITY_CODE"}
@@ -94,7 +96,8 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), counts: Se
     agg += [column.alias(name) for name, column in extra.items()]
     measures = ["total_qty", *counts, *extra]
     # (keys, month) totals; a NULL month keeps entities whose lines all lack a month.
-    observed = lines.where(_all_not_null(keys)).groupBy(*keys, month.alias(MONTH)).agg(*agg)
+    counted = small_tasks(lines, *(COUNTS[c] for c in counts)) if counts else lines
+    observed = counted.where(_all_not_null(keys)).groupBy(*keys, month.alias(MONTH)).agg(*agg)
     per_entity = observed.groupBy(*keys).agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col(MONTH).isNotNull(), F.struct(F.col(MONTH), F.struct(*measures))))

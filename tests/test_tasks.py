@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.operators import analysis, report, tasks
+from demandcast.operators import analysis, panel, report, tasks
 
 
 @pytest.fixture
@@ -38,3 +38,7 @@ def test_monthly_history(lines, monkeypatch):
 
 def test_shop_month_history(lines, monkeypatch):
     in_small_tasks(analysis.shop_month_history, monkeypatch, lines)
+
+
+def test_panel_with_counts(lines, monkeypatch):
+    in_small_tasks(panel.dense_panel, monkeypatch, lines, ["home_fps", "COMMODITY_CODE"])
