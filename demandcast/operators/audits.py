@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.parsing import parse_number
+from demandcast.operators.tasks import small_tasks
 
 
 def input_profile(raw_lines: DataFrame, raw_members: DataFrame, raw_cards: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def require_unique_cards(cards: DataFrame) -> DataFrame:
 def duplicate_line_audit(raw_lines: DataFrame) -> DataFrame:
     """Distinct lines occurring at least twice with all ten columns equal (NULLs equal), with their count."""
     cols = raw_lines.columns
-    return raw_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return small_tasks(raw_lines, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def card_type_audit(lines: DataFrame, cards: DataFrame) -> DataFrame:

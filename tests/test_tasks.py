@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.operators import analysis, panel, report, tasks
+from demandcast.operators import analysis, audits, panel, report, tasks
 
 
 @pytest.fixture
@@ -42,3 +42,7 @@ def test_shop_month_history(lines, monkeypatch):
 
 def test_panel_with_counts(lines, monkeypatch):
     in_small_tasks(panel.dense_panel, monkeypatch, lines, ["home_fps", "COMMODITY_CODE"])
+
+
+def test_repeated_lines(lines, monkeypatch):
+    in_small_tasks(audits.duplicate_line_audit, monkeypatch, lines.union(lines.where("TXN_NO < 20")))
