@@ -45,7 +45,7 @@ def monthly_totals(lines: DataFrame, keys: Sequence[str] = ("card_no",)) -> Data
     """
     keys = list(keys)
     return (
-        lines.where(_all_not_null(keys + ["allotment_yearmonth"]))
+        small_tasks(lines, *COUNTS.values()).where(_all_not_null(keys + ["allotment_yearmonth"]))
         .groupBy(*keys, F.col("allotment_yearmonth").alias(MONTH))
         .agg(
             F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty"),

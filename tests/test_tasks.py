@@ -46,3 +46,7 @@ def test_panel_with_counts(lines, monkeypatch):
 
 def test_repeated_lines(lines, monkeypatch):
     in_small_tasks(audits.duplicate_line_audit, monkeypatch, lines.union(lines.where("TXN_NO < 20")))
+
+
+def test_monthly_totals(lines, monkeypatch):
+    in_small_tasks(panel.monthly_totals, monkeypatch, lines, ["card_no"])
