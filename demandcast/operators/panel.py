@@ -98,6 +98,9 @@ def dense_panel(lines: DataFrame, keys: Sequence[str] = ("card_no",), counts: Se
     # (keys, month) totals; a NULL month keeps entities whose lines all lack a month.
     counted = small_tasks(lines, *(COUNTS[c] for c in counts)) if counts else lines
     observed = counted.where(_all_not_null(keys)).groupBy(*keys, month.alias(MONTH)).agg(*agg)
+    if "card_no" in keys and len(keys) > 1:
+        # All entities of a card in one task: household data then joins the far larger panel without moving it again.
+        observed = observed.repartition("card_no")
     per_entity = observed.groupBy(*keys).agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col(MONTH).isNotNull(), F.struct(F.col(MONTH), F.struct(*measures))))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.operators import analysis, audits, panel, report, tasks
+from demandcast.plans.forecast_run import level_features
 
 
 @pytest.fixture
@@ -50,3 +51,17 @@ def test_repeated_lines(lines, monkeypatch):
 
 def test_monthly_totals(lines, monkeypatch):
     in_small_tasks(panel.monthly_totals, monkeypatch, lines, ["card_no"])
+
+
+def test_household_data_joins_a_panel_where_it_lies(spark, lines):
+    members = spark.createDataFrame([("1", 1, 40.0, "Male")], "card_no string, member_id int, age double, gender string")
+    cards = spark.createDataFrame([("1", "A", 4.0)], "card_no string, CARD_TYPE string, NO_OF_MEMBERS double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found, _ = level_features(lines, "card_commodity", members, cards)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = plan[: plan.index("Window")]  # what happens to the panel after its features are made
+    assert joins.count("SortMergeJoin") == 2 and "Exchange" not in joins
