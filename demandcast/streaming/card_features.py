@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.parsing import month_index
 from demandcast.operators.features import MODEL_LAGS, MONTH, QTY, ROLLING_WINDOWS, TIME_FEATURES, calendar_columns
+from demandcast.operators.tasks import small_tasks
 from demandcast.streaming.lines import DEFAULT_BUCKETS, LineTable
 from demandcast.streaming.monthly import maintain_stream
 
@@ -77,7 +78,7 @@ class CardFeaturesTable:
         since = F.broadcast(spark.createDataFrame(list(stale.items()), "bucket int, since date"))
         buckets = F.col("bucket").isin(list(stale))
         changed = lines.where(buckets & (F.col(MONTH) >= F.lit(min(stale.values()))) & F.col("card_no").isNotNull())
-        sums = changed.join(since, "bucket").where("month >= since").groupBy("bucket", "card_no", MONTH).agg(
+        sums = small_tasks(changed, "card_no").join(since, "bucket").where("month >= since").groupBy("bucket", "card_no", MONTH).agg(
             F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty"))
         cards = sums.groupBy("bucket", "card_no").agg(F.map_from_entries(F.collect_list(F.struct(MONTH, "qty"))).alias("sums"))
         if has_state:

@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from demandcast.operators import tasks
 from demandcast.operators.features import TIME_FEATURES, time_features
 from demandcast.operators.panel import dense_panel
 from demandcast.sources.ingest import typed_transactions
+from demandcast.streaming import card_features
 from demandcast.streaming.card_features import CardFeaturesTable, card_features_stream
 from demandcast.streaming.lines import LineTable
 from tests.compare import rows_of, same_value
@@ -54,6 +56,17 @@ def test_any_order_of_batches_and_a_repeated_one(spark, tmp_path, seed):
         same(table.read(spark), typed_transactions(frame(spark, rows[: cuts[batch_id + 1]])))
 
 
+def test_many_lines_are_summed_in_small_tasks(spark, tmp_path, monkeypatch):
+    rows, dealt = made_up(4), []
+    monkeypatch.setattr(tasks, "TASK_ROWS", 20)
+    monkeypatch.setattr(card_features, "small_tasks", lambda *a: dealt.append(tasks.small_tasks(*a)) or dealt[-1])
+    table = CardFeaturesTable(str(tmp_path / "features"), LineTable(str(tmp_path / "lines"), buckets=1))
+    raw = table.lines.write_batch(frame(spark, rows), 0)
+    table.refresh(spark, table.lines.typed(raw), 0)
+    assert dealt[0].rdd.getNumPartitions() > 5
+    same(table.read(spark), typed_transactions(frame(spark, rows)))
+
+
 def test_latest_month_only_touches_itself(spark, tmp_path):
     table = CardFeaturesTable(str(tmp_path / "features"), LineTable(str(tmp_path / "lines"), buckets=1))
     batches = [[(k, "001", month(2024, k), "10", 41, "5") for k in range(1, 9)], [(9, "001", month(2024, 9), "10", 41, "5")]]
